@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.quality import normalized_text
+from salescope.sources.sinks import shared_dir
 
 
 def star_edges(records: DataFrame, key: Column) -> DataFrame:
@@ -44,6 +45,7 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 64)
     chain thanks to pointer jumping, and the loop stops as soon as a round
     changes no label.
     """
+    shared_dir(ids.sparkSession)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()

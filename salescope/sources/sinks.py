@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,22 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
-    Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
-    context). Jobs never fall back to a machine-local folder: without the
-    setting they fail with a clear message.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context). On a cluster the setting is required: jobs never fall back
+    to a machine-local folder there. In local mode, where the driver and
+    every executor share one machine, an unset folder is replaced by a fresh
+    temporary one for the session.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            conf = None
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
+    sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
+        return conf.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return conf.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def warehouse(spark: SparkSession, source_root: str) -> str:
