@@ -101,6 +101,19 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_events(raw: DataFrame) -> DataFrame:
+    """One raw row per ``event_id``: the earliest delivery.
+
+    Redeliveries carry the same content with a later receipt time, so the
+    earliest receipt is the original delivery; should copies ever disagree,
+    the choice stays deterministic (ties broken by the remaining fields).
+    """
+    first = F.min(F.struct("received_at", "event_timestamp", "event_name", "user_id", "organization_id"))
+    return raw.groupBy("event_id").agg(first.alias("_r")).select(
+        "event_id", "_r.received_at", "_r.event_timestamp", "_r.event_name", "_r.user_id",
+        "_r.organization_id")
+
+
 def clean_events(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Staged events: one row per ``event_id`` with the parsed ``event_at``.
 
@@ -116,13 +129,13 @@ def clean_events(raw: DataFrame, strict: bool = False) -> DataFrame:
             F.raise_error(F.concat(F.lit("bad event time: "), F.col("event_timestamp")))
             .cast("timestamp_ntz"),
         ).otherwise(at)
-    return raw.select(
+    return distinct_events(raw).select(
         F.col("event_id").cast("string").alias("event_id"),
         "event_name",
         at.alias("event_at"),
         "user_id",
         "organization_id",
-    ).dropDuplicates(["event_id"])
+    )
 
 
 def timed_events(events: DataFrame) -> DataFrame:

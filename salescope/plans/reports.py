@@ -271,7 +271,8 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_28d_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return activity.rolling_active_users(inputs.user_events(spark, root), days=28)
+    users = inputs.timed(spark, root).where(F.col("user_id").isNotNull())
+    return activity.rolling_active_users(users, days=28)
 
 
 def org_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +288,7 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stickiness_dau_mau(spark: SparkSession, root: str) -> DataFrame:
-    return activity.stickiness(inputs.user_events(spark, root))
+    return activity.stickiness(inputs.timed(spark, root).where(F.col("user_id").isNotNull()))
 
 
 def event_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
