@@ -398,4 +398,36 @@ x AS (SELECT DISTINCT e.user_id FROM ue2 JOIN e USING (user_id) WHERE ue2.event_
 SELECT uc.cohort_month, count(*) AS cohort_users, count(c.user_id) AS created, count(e.user_id) AS executed,
   count(x.user_id) AS exported
 FROM uc LEFT JOIN c USING (user_id) LEFT JOIN e USING (user_id) LEFT JOIN x USING (user_id) GROUP BY 1""",
+
+    "stream_user_cohorts": f"WITH {UE}, {_COHORTS} SELECT user_id, cohort_month FROM uc",
+
+    "stream_monthly_active_by_org": f"""WITH {UE}
+SELECT organization_id, CAST(date_trunc('month', event_at) AS DATE) AS month, count(DISTINCT user_id) AS active_users
+FROM ue2 WHERE organization_id IS NOT NULL GROUP BY 1, 2""",
+
+    "stream_ingest_events": f"""WITH v AS (
+  SELECT *, {_ts('event_timestamp')} AS ev_at FROM backend_events
+  WHERE {_ts('event_timestamp')} IS NOT NULL AND user_id IS NOT NULL AND event_name IN ({ACCEPTED}))
+SELECT event_id, first(event_name {_FIRST}) AS event_name, first(ev_at {_FIRST}) AS event_at,
+  first(user_id {_FIRST}) AS user_id, first(organization_id {_FIRST}) AS organization_id,
+  min(received_at) AS received_at
+FROM v GROUP BY event_id""",
+
+    "stream_hourly_event_counts": f"""WITH r AS (
+  SELECT event_id, event_name, {_ts('event_timestamp')} AS ev_at, received_at FROM backend_events),
+ok AS (SELECT DISTINCT event_id, event_name, ev_at FROM r
+       WHERE ev_at IS NOT NULL AND event_name IS NOT NULL AND received_at <= ev_at + INTERVAL 48 HOUR)
+SELECT date_trunc('hour', ev_at) AS hour_start, event_name, count(*) AS events FROM ok GROUP BY 1, 2""",
+
+    "stream_user_sessions": f"""WITH v AS (
+  SELECT event_id, user_id, {_ts('event_timestamp')} AS ev_at, received_at FROM backend_events
+  WHERE user_id IS NOT NULL AND {_ts('event_timestamp')} IS NOT NULL),
+e AS (SELECT event_id, first(user_id ORDER BY received_at, ev_at, user_id) AS user_id,
+        first(ev_at ORDER BY received_at, ev_at, user_id) AS ev_at FROM v GROUP BY event_id),
+d AS (SELECT user_id, ev_at, lag(ev_at) OVER (PARTITION BY user_id ORDER BY ev_at) AS prev FROM e),
+s AS (SELECT user_id, ev_at,
+        sum(CASE WHEN prev IS NULL OR ev_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+          OVER (PARTITION BY user_id ORDER BY ev_at ROWS UNBOUNDED PRECEDING) AS n FROM d)
+SELECT user_id, min(ev_at) AS session_start, max(ev_at) AS session_end, count(*) AS events
+FROM s GROUP BY user_id, n""",
 }

@@ -7,11 +7,13 @@ import pytest
 
 from salescope.plans import marts, reports
 from salescope.plans.reference_sql import REFERENCE_SQL
+from salescope.streaming import events as streams
 from tests.compare import assert_same_rows
 
 TABLES = ("companies", "deals", "contacts", "backend_events")
 JOBS = {**{n: getattr(reports, n) for n in REFERENCE_SQL if hasattr(reports, n)},
-        **{n: getattr(marts, n) for n in REFERENCE_SQL if hasattr(marts, n)}}
+        **{n: getattr(marts, n) for n in REFERENCE_SQL if hasattr(marts, n)},
+        **{n: getattr(streams, n) for n in REFERENCE_SQL if hasattr(streams, n)}}
 
 
 def _duck(root):
