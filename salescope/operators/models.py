@@ -6,7 +6,8 @@ are built with Spark expressions, and scoring is a distributed transform.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,17 +36,13 @@ def deal_features(enriched: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def deal_win_probability(enriched: DataFrame, companies: DataFrame) -> DataFrame:
-    """Train a logistic model on closed deals and score every open deal.
+def train_win_model(features: DataFrame) -> PipelineModel:
+    """Fit the win model on labelled deal features (``label`` 1 for won, 0 for lost).
 
-    Labels: won = 1, lost = 0 (closed deals with a NULL flag are neither).
-    Categorical attributes are one-hot encoded; unseen values at scoring
-    time fall into a reserved bucket.
+    Categorical attributes are one-hot encoded; values unseen in training
+    fall into a reserved bucket at scoring time. The training rows are kept
+    for the duration of the fit only, because each iteration re-reads them.
     """
-    feats = deal_features(enriched, companies)
-    train = feats.where(F.col("outcome").isin("won", "lost")).withColumn(
-        "label", (F.col("outcome") == "won").cast("double"))
-    score = feats.where(F.col("outcome") == "open")
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in DEAL_CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in DEAL_CATEGORIES],
                             outputCols=[f"{c}_oh" for c in DEAL_CATEGORIES], handleInvalid="keep")
@@ -53,8 +50,24 @@ def deal_win_probability(enriched: DataFrame, companies: DataFrame) -> DataFrame
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in DEAL_CATEGORIES],
                                 outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = model.transform(score)
+    train = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    finally:
+        train.unpersist()
+
+
+def labelled_deals(features: DataFrame) -> DataFrame:
+    """Closed deals with ``label``: won = 1, lost = 0 (a NULL won flag is neither)."""
+    return features.where(F.col("outcome").isin("won", "lost")).withColumn(
+        "label", (F.col("outcome") == "won").cast("double"))
+
+
+def deal_win_probability(enriched: DataFrame, companies: DataFrame) -> DataFrame:
+    """Train the win model on closed deals and score every open deal."""
+    feats = deal_features(enriched, companies)
+    model = train_win_model(labelled_deals(feats))
+    scored = model.transform(feats.where(F.col("outcome") == "open"))
     return scored.select(
         F.col("deal_id").cast("bigint"), F.col("company_id").cast("bigint"),
         F.col("amount").cast("double").alias("amount"),
@@ -78,25 +91,45 @@ def _user_month_features(user_events: DataFrame) -> DataFrame:
     )
 
 
-def user_churn_risk(user_events: DataFrame) -> DataFrame:
-    """Risk that a user active in the latest month has no events the next month.
+def churn_training_rows(user_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Labelled (user, month) rows before the latest month, and the latest month's rows.
 
-    Training rows are every earlier (user, month) with its outcome: churned
-    when the user's next active month is not the following calendar month.
-    The per-user window covers at most one row per month of history.
+    A row is churned when the user's next active month is not the following
+    calendar month.
     """
     rows = _user_month_features(user_events)
     last = rows.agg(F.max("month").alias("last"))
+    # One-row broadcast: the latest month, fixed in size whatever the data.
     tagged = rows.join(F.broadcast(last), on=F.lit(True), how="inner")
     churned = (F.col("next_month").isNull() | (F.col("next_month") != F.add_months("month", 1))).cast("double")
-    train = tagged.where(F.col("month") < F.col("last")).withColumn("label", churned)
-    current = tagged.where(F.col("month") == F.col("last"))
-    numeric = ["events", "active_days", "kinds", "tenure", "since_prev"]
-    cast = [F.col(c).cast("double").alias(c) for c in numeric]
-    assembler = VectorAssembler(inputCols=numeric, outputCol="features")
+    cast = [F.col(c).cast("double").alias(c) for c in CHURN_FEATURES]
+    train = tagged.where(F.col("month") < F.col("last")).select(
+        "user_id", "month", churned.alias("label"), *cast)
+    current = tagged.where(F.col("month") == F.col("last")).select("user_id", "month", *cast)
+    return train, current
+
+
+CHURN_FEATURES = ("events", "active_days", "kinds", "tenure", "since_prev")
+
+
+def train_churn_model(train: DataFrame) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(train.select("label", *cast))
-    scored = model.transform(current.select("user_id", "month", *cast))
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[assembler, lr]).fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def user_churn_risk(user_events: DataFrame) -> DataFrame:
+    """Risk that a user active in the latest month has no events the next month.
+
+    Learned from every earlier (user, month) and its outcome. The per-user
+    window behind the features covers at most one row per month of history.
+    """
+    train, current = churn_training_rows(user_events)
+    scored = train_churn_model(train).transform(current)
     return scored.select(
         "user_id", F.col("month").alias("scored_month"),
         F.col("events").cast("bigint"), F.col("active_days").cast("bigint"),

@@ -178,9 +178,17 @@ def event_rejection_reason() -> Column:
 
 
 def validate_events(raw_events: DataFrame) -> DataFrame:
-    """Distinct raw rows per (event_id, received_at) with a ``reason`` column."""
-    return raw_events.dropDuplicates(["event_id", "received_at"]).withColumn(
-        "reason", event_rejection_reason())
+    """One raw row per (event_id, received_at) with a ``reason`` column (NULL when valid).
+
+    Identical repeated rows collapse; should two different rows ever share
+    an id and receipt time, the smallest by content is judged, so the split
+    is deterministic.
+    """
+    pick = F.min(F.struct("event_timestamp", "event_name", "user_id", "organization_id", "properties"))
+    rows = raw_events.groupBy("event_id", "received_at").agg(pick.alias("_r")).select(
+        "event_id", "_r.event_name", "_r.event_timestamp", "_r.user_id", "_r.organization_id",
+        "received_at", "_r.properties")
+    return rows.withColumn("reason", event_rejection_reason())
 
 
 def key_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
