@@ -82,6 +82,12 @@ def test_strict_amount_fails_the_job(spark, root, tmp_path):
 
 
 def test_plans_have_no_python_evaluation(spark, root):
+    import contextlib
+    import io
+
     for job in (marts.funnel_conversion_mart, reports.retention_matrix, reports.dashboard_kpis):
-        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            job(spark, root).explain(mode="formatted")
+        plan = text.getvalue()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
