@@ -209,19 +209,16 @@ def stream_user_cohorts(spark: SparkSession, root: str,
 def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions from ``user_id, event_at``: a new one starts after a gap over ``gap_minutes``.
 
-    Gaps and islands: a per-user window flags each event that starts a
-    session, and a running sum numbers the sessions. Equal times never split.
+    Spark's ``session_window`` merges an event into the running session when
+    it falls at most the gap after the session's last event, so equal times
+    never split and a gap of exactly ``gap_minutes`` stays in the session.
+    Sessions are merged over each user's events in time order as they stream
+    through a sort, without holding a user's events in memory.
     """
-    w = Window.partitionBy("user_id").orderBy("event_at")
-    gap = F.col("event_at") - F.lag("event_at").over(w)
-    starts = events.withColumn(
-        "_start", F.when(F.lag("event_at").over(w).isNull()
-                         | (gap > F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_session").agg(
+    return events.groupBy("user_id", F.session_window("event_at", f"{gap_minutes} minutes")).agg(
         F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
-    ).drop("_session")
+    ).drop("session_window")
 
 
 def stream_user_sessions(spark: SparkSession, root: str,
