@@ -7,6 +7,7 @@ from salescope.functions.columns import (
     exact,
     exact_mean,
     half_year_label,
+    hour_start,
     lenient_amount,
     month_offset,
     month_start,
@@ -24,6 +25,7 @@ __all__ = [
     "exact",
     "exact_mean",
     "half_year_label",
+    "hour_start",
     "lenient_amount",
     "month_offset",
     "month_start",

@@ -66,6 +66,12 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col_of(c).cast("date"), "month")
 
 
+def hour_start(c: str | Column) -> Column:
+    """The time truncated to its hour, still without a zone (no daylight-saving shift)."""
+    c = col_of(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def month_offset(later: str | Column, earlier: str | Column) -> Column:
     """Whole calendar months from ``earlier`` to ``later`` (31 Jan -> 1 Feb is 1)."""
     a, b = col_of(later), col_of(earlier)

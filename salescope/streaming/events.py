@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from salescope.functions import month_start, parse_time
+from salescope.functions import hour_start, month_start, parse_time
 from salescope.operators.quality import event_rejection_reason
 from salescope.sources import RAW_SCHEMAS, table_location, table_path
 
@@ -80,8 +80,20 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
         "_newest", "batch_id")
 
 
+# Version of each job's state and output layout. A checkpoint can only be
+# resumed by the logic that wrote it, so a change to a job's logic bumps its
+# version and the job starts over in a new folder instead of resuming.
+STATE_VERSIONS = {
+    "ingest_events": 2,
+    "hourly_event_counts": 3,
+    "monthly_active_by_org": 2,
+    "user_cohorts": 2,
+    "user_sessions": 2,
+}
+
+
 def _where(spark: SparkSession, root: str, job: str, *parts: str) -> str:
-    return table_location(spark, root, "streams", job, *parts)
+    return table_location(spark, root, "streams", f"{job}-v{STATE_VERSIONS[job]}", *parts)
 
 
 CLEAN_SCHEMA = ("event_id STRING, event_name STRING, event_at TIMESTAMP_NTZ, user_id STRING, "
@@ -138,8 +150,8 @@ def stream_hourly_event_counts(spark: SparkSession, root: str,
     The lateness test is made per row on its own receipt time, so a late
     redelivery of an on-time event is simply ignored and the result does not
     depend on arrival order or batch split. Each event is counted once
-    (its id is remembered in state) and every batch upserts the hours it
-    changed. An hour's count is final once rows received more than 48 hours
+    (its id, time and name are remembered in state; copies agree on all
+    three) and every batch upserts the hours it changed. An hour's count is final once rows received more than 48 hours
     after the hour's end arrive, since no on-time event can reach it later;
     an event-time watermark is not used for this because it would also drop
     on-time rows that arrive out of order.
@@ -151,10 +163,10 @@ def stream_hourly_event_counts(spark: SparkSession, root: str,
         .select("event_id", "event_name", at.alias("event_at"), "received_at")
         .where(F.col("event_at").isNotNull() & F.col("event_name").isNotNull())
         .where(F.col("received_at") <= F.col("event_at") + F.expr(f"INTERVAL {LATE_LIMIT_HOURS} HOURS"))
-        .dropDuplicates(["event_id"])
+        .dropDuplicates(["event_id", "event_at", "event_name"])
     )
     counts = rows.groupBy(
-        F.date_trunc("hour", F.col("event_at")).cast("timestamp_ntz").alias("hour_start"), "event_name"
+        hour_start("event_at").alias("hour_start"), "event_name"
     ).agg(F.count(F.lit(1)).alias("events"))
     out = BatchFolders(spark, _where(spark, root, job, "counts"),
                        "hour_start TIMESTAMP_NTZ, event_name STRING, events BIGINT")

@@ -24,7 +24,10 @@ def _duck(root):
     return con
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+SCALES = ["sf0.01", "odd"] + os.environ.get("EXTRA_SCALES", "").split(",") * bool(os.environ.get("EXTRA_SCALES"))
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, data_dir, scale, name):
     root = os.path.join(data_dir, scale)
