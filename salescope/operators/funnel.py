@@ -282,3 +282,21 @@ __all__ = [
     "stage_win_summary",
     "outcome_expr",
 ]
+
+
+def funnel_by_created_month(deals: DataFrame, stages: Stages = STAGES) -> DataFrame:
+    """Per deal creation month: deals created, deals entering each stage, and outcomes.
+
+    Shows whether newer deals move through the funnel better than older
+    ones. One aggregate per month; stage columns are ``entered_<stage>``.
+    """
+    outcome = outcome_expr()
+    return deals.where(F.col("created_at").isNotNull()).groupBy(
+        F.trunc(F.col("created_at").cast("date"), "month").alias("created_month")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("deals_created"),
+        *[F.count_if(_entered(s)).cast("bigint").alias(f"entered_{s}") for _, s in stages],
+        F.count_if(outcome == "won").cast("bigint").alias("won"),
+        F.count_if(outcome == "lost").cast("bigint").alias("lost"),
+        F.count_if(outcome == "open").cast("bigint").alias("open"),
+    ).withColumn("win_rate_pct", pct(F.col("won"), F.col("deals_created"), 1))

@@ -67,3 +67,12 @@ def user_events(spark: SparkSession, root: str, *extra: str) -> DataFrame:
 def read_raw_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table whose file schema is first checked against the declared one."""
     return read_raw(spark, root, name, validate=True)
+
+
+def timed_with_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct timed events (earliest delivery) with their JSON ``properties``."""
+    raw_events = raw(spark, root, "backend_events")
+    first = F.min(F.struct("received_at", "event_timestamp", "properties"))
+    return (raw_events.groupBy("event_id").agg(first.alias("_r"))
+            .select("event_id", parse_time("_r.event_timestamp").alias("event_at"), "_r.properties")
+            .where(F.col("event_at").isNotNull()))

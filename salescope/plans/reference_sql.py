@@ -430,4 +430,25 @@ s AS (SELECT user_id, ev_at,
           OVER (PARTITION BY user_id ORDER BY ev_at ROWS UNBOUNDED PRECEDING) AS n FROM d)
 SELECT user_id, min(ev_at) AS session_start, max(ev_at) AS session_end, count(*) AS events
 FROM s GROUP BY user_id, n""",
+
+    "funnel_by_created_month": f"""WITH {SD}
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS created_month, count(*) AS deals_created,
+  count(e_pre_pitch) AS entered_pre_pitch, count(e_pitching) AS entered_pitching,
+  count(e_product_testing) AS entered_product_testing, count(e_price_offering) AS entered_price_offering,
+  count(e_contract_negotiation) AS entered_contract_negotiation,
+  count(*) FILTER (WHERE outcome = 'won') AS won, count(*) FILTER (WHERE outcome = 'lost') AS lost,
+  count(*) FILTER (WHERE outcome = 'open') AS open,
+  {_pct("count(*) FILTER (WHERE outcome = 'won')", 'count(*)', 1)} AS win_rate_pct
+FROM ed WHERE created_at IS NOT NULL GROUP BY 1""",
+
+    "search_result_quality": f"""WITH e AS (
+  SELECT event_id, {_ts("first(event_timestamp ORDER BY received_at, event_timestamp NULLS FIRST, properties NULLS FIRST)")} AS ev_at,
+    first(properties ORDER BY received_at, event_timestamp NULLS FIRST, properties NULLS FIRST) AS properties
+  FROM backend_events GROUP BY event_id),
+r AS (SELECT CAST(date_trunc('month', ev_at) AS DATE) AS month, TRY_CAST(json_extract_string(properties, '$.results') AS BIGINT) AS results
+      FROM e WHERE ev_at IS NOT NULL)
+SELECT month, count(*) AS searches, CAST(sum(results) AS DOUBLE) / count(*) AS avg_results,
+  count(*) FILTER (WHERE results = 0) AS zero_result_searches,
+  {_pct('count(*) FILTER (WHERE results = 0)', 'count(*)', 2)} AS zero_result_pct
+FROM r WHERE results IS NOT NULL GROUP BY 1""",
 }

@@ -57,6 +57,10 @@ def stage_win_probability_chain(spark: SparkSession, root: str) -> DataFrame:
     return funnel.stage_win_probability_chain(inputs.enriched(spark, root))
 
 
+def funnel_by_created_month(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.funnel_by_created_month(inputs.deals(spark, root))
+
+
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     return revenue.dashboard_kpis(inputs.deals(spark, root))
 
@@ -291,6 +295,10 @@ def stickiness_dau_mau(spark: SparkSession, root: str) -> DataFrame:
     return activity.stickiness(inputs.timed(spark, root).where(F.col("user_id").isNotNull()))
 
 
+def search_result_quality(spark: SparkSession, root: str) -> DataFrame:
+    return activity.search_result_quality(inputs.timed_with_properties(spark, root))
+
+
 def event_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     return activity.event_delivery_latency(inputs.raw(spark, root, "backend_events"))
 
