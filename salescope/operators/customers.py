@@ -62,8 +62,8 @@ def customer_count_definitions(deals: DataFrame, companies: DataFrame) -> DataFr
     number of distinct deals, then tagged with whether the company exists;
     one aggregate over those rows gives every count.
     """
-    per_key = won_deals(deals).groupBy("company_id").agg(
-        F.count_distinct("deal_id").alias("_deals"))
+    # Staged deals hold one row per deal, so counting rows counts deals.
+    per_key = won_deals(deals).groupBy("company_id").agg(F.count(F.lit(1)).alias("_deals"))
     known = companies.select("company_id", F.lit(True).alias("_known"))
     tagged = per_key.join(known, "company_id", "left")
     key, is_known = F.col("company_id"), F.col("_known").isNotNull()
@@ -96,7 +96,7 @@ def customer_revenue_by_company(deals: DataFrame, companies: DataFrame) -> DataF
         won_deals(deals).where(F.col("company_id").isNotNull())
         .groupBy("company_id")
         .agg(
-            F.count_distinct("deal_id").alias("won_deals"),
+            F.count(F.lit(1)).alias("won_deals"),
             F.sum("amount").alias("_revenue"),
             F.min("close_date").alias("first_won_close"),
             F.max("close_date").alias("last_won_close"),

@@ -77,10 +77,12 @@ def deal_win_probability(enriched: DataFrame, companies: DataFrame) -> DataFrame
 
 def _user_month_features(user_events: DataFrame) -> DataFrame:
     """One row per active (user, month): activity counts and tenure."""
+    # Day and name sets are bounded (31 days, a few names), so they stay small
+    # however busy the user is, and no distinct-count expansion is needed.
     per_month = user_events.groupBy("user_id", month_start("event_at").alias("month")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.col("event_at").cast("date")).alias("active_days"),
-        F.count_distinct("event_name").alias("kinds"),
+        F.size(F.collect_set(F.col("event_at").cast("date"))).alias("active_days"),
+        F.size(F.collect_set("event_name")).alias("kinds"),
     )
     w = Window.partitionBy("user_id").orderBy("month")
     return per_month.select(
