@@ -43,7 +43,8 @@ def train_win_model(features: DataFrame) -> PipelineModel:
     fall into a reserved bucket at scoring time. The training rows are kept
     for the duration of the fit only, because each iteration re-reads them.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in DEAL_CATEGORIES]
+    indexer = StringIndexer(inputCols=list(DEAL_CATEGORIES), outputCols=[f"{c}_ix" for c in DEAL_CATEGORIES],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in DEAL_CATEGORIES],
                             outputCols=[f"{c}_oh" for c in DEAL_CATEGORIES], handleInvalid="keep")
     numeric = ["f_amount", "f_no_amount", "f_stage", *[f"f_{s}" for _, s in STAGES]]
@@ -52,7 +53,7 @@ def train_win_model(features: DataFrame) -> PipelineModel:
     lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
     train = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+        return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     finally:
         train.unpersist()
 
@@ -100,9 +101,8 @@ def churn_training_rows(user_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     calendar month.
     """
     rows = _user_month_features(user_events)
-    last = rows.agg(F.max("month").alias("last"))
-    # One-row broadcast: the latest month, fixed in size whatever the data.
-    tagged = rows.join(F.broadcast(last), on=F.lit(True), how="inner")
+    # The latest month, as a scalar subquery computed once.
+    tagged = rows.withColumn("last", rows.agg(F.max("month")).scalar())
     churned = (F.col("next_month").isNull() | (F.col("next_month") != F.add_months("month", 1))).cast("double")
     cast = [F.col(c).cast("double").alias(c) for c in CHURN_FEATURES]
     train = tagged.where(F.col("month") < F.col("last")).select(
@@ -153,25 +153,17 @@ def won_revenue_forecast(enriched: DataFrame, horizon: int = 6) -> DataFrame:
     )
     idx = (F.year("close_month") * 12 + F.month("close_month") - 1).cast("double")
     series = monthly.withColumn("t", idx)
-    fit = series.agg(
-        F.regr_slope("won_revenue", "t").alias("slope"),
-        F.regr_intercept("won_revenue", "t").alias("intercept"),
-        F.max("close_month").alias("last"),
-    )
-    future = fit.select(
-        "slope", "intercept",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "last",
-    ).select(
-        F.add_months("last", F.col("k")).alias("month"),
-        F.lit(None).cast("double").alias("won_revenue"),
-        "slope", "intercept",
-    )
-    hist = series.join(F.broadcast(fit.drop("last")), on=F.lit(True), how="inner").select(
-        F.col("close_month").alias("month"), "won_revenue", "slope", "intercept")
-    both = hist.unionByName(future)
+    # Fit and last month are scalar subqueries over the monthly rows.
+    slope = series.agg(F.regr_slope("won_revenue", "t")).scalar()
+    intercept = series.agg(F.regr_intercept("won_revenue", "t")).scalar()
+    last = series.agg(F.max("close_month")).scalar()
+    future = series.limit(1).select(
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
+    ).select(F.add_months(last, F.col("k")).alias("month"), F.lit(None).cast("double").alias("won_revenue"))
+    hist = series.select(F.col("close_month").alias("month"), "won_revenue")
     t = (F.year("month") * 12 + F.month("month") - 1).cast("double")
-    return both.select(
+    return hist.unionByName(future).select(
         "month", "won_revenue",
-        F.greatest(F.col("intercept") + F.col("slope") * t, F.lit(0.0)).alias("forecast_revenue"),
+        F.greatest(intercept + slope * t, F.lit(0.0)).alias("forecast_revenue"),
         F.col("won_revenue").isNull().alias("is_forecast"),
     )

@@ -52,24 +52,23 @@ def format_report(report: DataFrame) -> DataFrame:
 def deal_size_histogram(deals: DataFrame, bins: int = 10) -> DataFrame:
     """Won amounts in ``bins`` equal-width bins from the least to the greatest amount.
 
-    The bounds are one global aggregate row; it is joined back with an
-    explicit broadcast because its size is fixed at one row whatever the
-    data. The top bin is closed so it holds the maximum; when all amounts
-    are equal everything lands in bin 1.
+    The least and greatest amounts are scalar subqueries: Spark computes them
+    once (merged into one aggregate) and uses them as constants in the
+    binning, so no join is needed. The top bin is closed so it holds the
+    maximum; when all amounts are equal everything lands in bin 1.
     """
     amounts = won_deals(deals).where(F.col("amount").isNotNull()).select("amount")
-    bounds = amounts.agg(F.min("amount").alias("lo"), F.max("amount").alias("hi"))
-    tagged = amounts.join(F.broadcast(bounds), on=F.lit(True), how="inner")
-    span = F.col("hi") - F.col("lo")
-    raw_bin = F.floor((F.col("amount") - F.col("lo")) * bins / span) + 1
+    lo = amounts.agg(F.min("amount")).scalar()
+    hi = amounts.agg(F.max("amount")).scalar()
+    span = hi - lo
+    raw_bin = F.floor((F.col("amount") - lo) * bins / span) + 1
     b = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("bigint")
-    counted = tagged.groupBy(b.alias("bin"), "lo", "hi").agg(F.count(F.lit(1)).alias("deals"))
-    width = (F.col("hi") - F.col("lo")) / bins
+    counted = amounts.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("deals"))
+    width = span / bins
     return counted.select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).cast("double").alias("lower"),
-        F.when(F.col("hi") == F.col("lo"), F.col("lo"))
-        .otherwise(F.col("lo") + F.col("bin") * width).cast("double").alias("upper"),
+        (lo + (F.col("bin") - 1) * width).cast("double").alias("lower"),
+        F.when(span == 0, lo).otherwise(lo + F.col("bin") * width).cast("double").alias("upper"),
         F.col("deals").cast("bigint"),
     )
 
