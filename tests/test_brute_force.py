@@ -164,6 +164,12 @@ def test_approximations_within_stated_error(spark, data_dir, scale):
     est = {r.month: r.active_users_est for r in reports.approx_monthly_active_users(spark, root).collect()}
     assert set(est) == set(exact) and all(ok(est[m], exact[m]) for m in exact)
 
+    users = collections.defaultdict(set)
+    for r in inputs.timed(spark, root).where("user_id IS NOT NULL AND organization_id IS NOT NULL").collect():
+        users[r.organization_id].add(r.user_id)
+    est = {r.organization_id: r.users_est for r in reports.approx_distinct_users_by_org(spark, root).collect()}
+    assert set(est) == set(users) and all(ok(est[o], len(u)) for o, u in users.items())
+
     exact = {r.cohort_month: r for r in marts.cohort_retention_mart(spark, root).collect()}
     est = {r.cohort_month: r for r in reports.approx_cohort_retention(spark, root).collect()}
     assert set(est) == set(exact)
