@@ -67,6 +67,28 @@ def stage_flags(deals: DataFrame, stages: Stages = STAGES) -> DataFrame:
         {f"entered_{s}": F.col(entered_at(s)).isNotNull() for _, s in stages})
 
 
+def deal_durations(deals: DataFrame) -> DataFrame:
+    """Adds ``days_in_contract_negotiation`` and ``days_to_close``.
+
+    Both end at the close date and count midnights crossed between calendar
+    dates; NULL when an end is NULL; negative values are kept.
+    """
+    close = F.col("close_date")
+    return deals.withColumns({
+        "days_in_contract_negotiation":
+            F.datediff(close, F.col(entered_at("contract_negotiation"))).cast("bigint"),
+        "days_to_close": F.datediff(close, F.col("created_at")).cast("bigint"),
+    })
+
+
+def close_periods(deals: DataFrame) -> DataFrame:
+    """Adds ``close_half_year`` (``2025-H1``) and ``close_month``; NULL without a close date."""
+    return deals.withColumns({
+        "close_half_year": half_year_label("close_date"),
+        "close_month": month_start("close_date"),
+    })
+
+
 def won_deals(deals: DataFrame) -> DataFrame:
     """Deals with a true won flag; ``is_closed`` is not consulted."""
     return deals.where(F.col("is_closed_won"))

@@ -152,6 +152,18 @@ def contact_duplicate_emails(contacts: DataFrame) -> DataFrame:
     )
 
 
+def ordered_report(df: DataFrame, by: str | list[str], descending: bool = False,
+                   tie_break: str | list[str] | None = None) -> DataFrame:
+    """A report sorted for reading: by ``by`` (ascending unless ``descending``), ties by label.
+
+    Sorting is the last step of a report and runs over its aggregated rows.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    ties = [] if tie_break is None else ([tie_break] if isinstance(tie_break, str) else list(tie_break))
+    order = [F.desc(k) if descending else F.asc(k) for k in keys] + [F.asc(t) for t in ties]
+    return df.orderBy(*order)
+
+
 def top_values(df: DataFrame, column: str, k: int, count_name: str) -> DataFrame:
     """The ``k`` most frequent non-NULL values, ties by value; ``rank`` from 1.
 

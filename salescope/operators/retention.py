@@ -23,6 +23,22 @@ def _as_of_month(as_of: dt.date | str | None) -> Column:
     return F.trunc(d, "month")
 
 
+def complete_cohorts(cohorts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Cohorts that start strictly before the month of ``as_of`` (today by default)."""
+    return cohorts.where(F.col("cohort_month") < _as_of_month(as_of))
+
+
+def drop_latest_cohort(cohorts: DataFrame) -> DataFrame:
+    """Removes the newest cohort present, whatever the date.
+
+    The unpartitioned window runs over aggregated cohort rows (one per
+    month of history), never over events.
+    """
+    newest = F.max("cohort_month").over(Window.partitionBy())
+    return cohorts.withColumn("_newest", newest).where(
+        F.col("cohort_month") < F.col("_newest")).drop("_newest")
+
+
 def month_sets(unit_events: DataFrame, unit: str = "user_id", at: str = "event_at") -> DataFrame:
     """``<unit>, months, cohort_month``: the active months of each unit and the first one."""
     return (
@@ -70,7 +86,7 @@ def cohort_retention(unit_events: DataFrame, horizon: int = 3,
     ]
     start = f"starting_{label}"
     agg = sets.groupBy("cohort_month").agg(F.count(F.lit(1)).alias(start), *returning)
-    agg = agg.where(F.col("cohort_month") < _as_of_month(as_of))
+    agg = complete_cohorts(agg, as_of)
     return agg.select(
         "cohort_month",
         F.col(start).cast("bigint"),
@@ -120,8 +136,7 @@ def retention_matrix(user_events: DataFrame, horizon: int = 3) -> DataFrame:
         F.count_if(F.array_contains("months", F.add_months("cohort_month", n))).alias(f"m{n}")
         for n in range(horizon + 1)
     ])
-    newest = F.max("cohort_month").over(Window.partitionBy())
-    kept = counts.withColumn("_newest", newest).where(F.col("cohort_month") < F.col("_newest"))
+    kept = drop_latest_cohort(counts)
     return kept.select(
         "cohort_month",
         *[F.col(f"m{n}").cast("bigint") for n in range(horizon + 1)],

@@ -91,3 +91,20 @@ def test_plans_have_no_python_evaluation(spark, root):
             job(spark, root).explain(mode="formatted")
         plan = text.getvalue()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_small_building_blocks(spark, root):
+    from salescope.operators.deals import close_periods, deal_durations
+    from salescope.operators.quality import ordered_report
+    from salescope.operators.retention import complete_cohorts, drop_latest_cohort, user_cohorts
+
+    deals = inputs.deals(spark, root)
+    rows = {r.deal_id: r for r in close_periods(deal_durations(deals)).collect()}
+    assert rows[1].days_in_contract_negotiation == 1 and rows[3].close_half_year == "2024-H2"
+    cohorts = user_cohorts(inputs.user_events(spark, root)).groupBy("cohort_month").count()
+    assert {r.cohort_month for r in complete_cohorts(cohorts, "2025-03-15").collect()} == {
+        dt.date(2024, 11, 1), dt.date(2025, 2, 1)}
+    assert dt.date(2025, 3, 1) not in {r.cohort_month for r in drop_latest_cohort(cohorts).collect()}
+    by_country = reports.customers_by_country(spark, root)
+    assert [r.country for r in ordered_report(by_country, "customers", True, "country").collect()] == [
+        "France", "Germany"]
