@@ -16,7 +16,10 @@ SCALES = ["sf0.01", "odd"]
 
 
 def _root(data_dir, scale):
-    return os.path.join(data_dir, scale)
+    root = os.path.join(data_dir, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} missing")
+    return root
 
 
 def _components(n_ids, links):
