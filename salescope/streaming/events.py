@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -218,19 +218,66 @@ def stream_user_cohorts(spark: SparkSession, root: str,
     return _latest_per_key(out.read(), ["user_id"])
 
 
+def minute_index(c: str | Column) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a zone-free time (no daylight-saving shift)."""
+    c = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 1440 + F.hour(c) * 60 + F.minute(c)
+
+
 def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions from ``user_id, event_at``: a new one starts after a gap over ``gap_minutes``.
 
-    Spark's ``session_window`` merges an event into the running session when
-    it falls at most the gap after the session's last event, so equal times
-    never split and a gap of exactly ``gap_minutes`` stays in the session.
-    Sessions are merged over each user's events in time order as they stream
-    through a sort, without holding a user's events in memory.
+    A gap of exactly ``gap_minutes`` stays in the session and equal times
+    never split. The work is spread so that a user with a large share of
+    all events costs no more per task than a quiet one:
+
+    1. Events of one user and minute are always in one session (they are
+       less than a minute apart), so a partial aggregate reduces them to
+       their first and last time and a count before anything shuffles.
+    2. Spark's ``session_window`` builds local sessions per user and time
+       bucket (buckets at least as wide as the gap, so only neighbouring
+       buckets can share a session); the shuffle is on (user, bucket).
+    3. Only the first and last local session of each bucket can continue
+       across a bucket edge. Those edge sessions, at most two per user and
+       bucket, are chained in time order per user; the sessions in between
+       are already complete and keep to their bucket.
     """
-    return events.groupBy("user_id", F.session_window("event_at", f"{gap_minutes} minutes")).agg(
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    width = max(60, gap_minutes)
+    minute = minute_index("event_at")
+    per_minute = events.groupBy("user_id", minute.alias("_minute")).agg(
+        F.min("event_at").alias("_lo"), F.max("event_at").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"))
+    points = per_minute.select(
+        "user_id", F.floor(F.col("_minute") / width).alias("_bucket"),
+        F.inline(F.array(
+            F.struct(F.col("_lo").alias("event_at"), F.col("_n").alias("_n")),
+            F.struct(F.col("_hi").alias("event_at"), F.lit(0).cast("bigint").alias("_n")),
+        )))
+    local = points.groupBy(
+        "user_id", "_bucket", F.session_window("event_at", f"{gap_minutes} minutes")
+    ).agg(
         F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_n").alias("events"),
     ).drop("session_window")
+    in_bucket = Window.partitionBy("user_id", "_bucket")
+    edge = ((F.col("session_start") == F.min("session_start").over(in_bucket))
+            | (F.col("session_end") == F.max("session_end").over(in_bucket)))
+    # Edge sessions of a user share one lane and are chained in time order;
+    # sessions inside a bucket keep their bucket's lane and stay as they are.
+    laned = local.withColumn("_lane", F.when(edge, F.lit(-1)).otherwise(F.col("_bucket")))
+    by_time = Window.partitionBy("user_id", "_lane").orderBy("session_start")
+    prev_end = F.lag("session_end").over(by_time)
+    starts = F.when(prev_end.isNull() | (
+        prev_end + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES") < F.col("session_start")), 1).otherwise(0)
+    chained = laned.withColumn("_new", starts).withColumn(
+        "_chain", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return chained.groupBy("user_id", "_lane", "_chain").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").cast("bigint").alias("events"),
+    ).select("user_id", "session_start", "session_end", "events")
 
 
 def stream_user_sessions(spark: SparkSession, root: str,

@@ -284,3 +284,42 @@ def test_data_tests_report(spark, data_dir):
     assert not report[("staged_events", "event_name", "accepted_values")].passed
     nulls = inputs.deals(spark, _root(data_dir, "sf0.01")).where("amount IS NULL").count()
     assert report[("staged_deals", "amount", "not_null")].failures == nulls
+
+
+def _brute_sessions(rows, gap):
+    by_user = collections.defaultdict(list)
+    for user, at in rows:
+        by_user[user].append(at)
+    out = []
+    for user, times in by_user.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > gap:
+                out.append((user, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.append((user, start, prev, n))
+    return out
+
+
+def test_sessions_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    # Made-up event times: a busy user active across many hour edges (chains over several
+    # buckets, gaps of exactly 30 minutes, equal times, bursts inside one minute) beside
+    # quiet users with gaps just over the limit.
+    rng = random.Random(11)
+    base = dt.datetime(2024, 3, 9, 22, 45)
+    rows = [("busy", base + dt.timedelta(seconds=rng.randrange(0, 6 * 3600))) for _ in range(3000)]
+    rows += [("busy", base + dt.timedelta(hours=7, minutes=30 * k)) for k in range(6)]
+    rows += [("busy", base + dt.timedelta(hours=12, seconds=s)) for s in (0, 0, 1, 59, 61)]
+    rows += [("quiet", dt.datetime(2024, 1, 1, 0, 59, 59)), ("quiet", dt.datetime(2024, 1, 1, 1, 29, 59)),
+             ("quiet", dt.datetime(2024, 1, 1, 2, 0, 0)), ("quiet", dt.datetime(2024, 1, 1, 2, 30, 0, 1)),
+             ("solo", dt.datetime(2024, 11, 3, 1, 30))]
+    df = spark.createDataFrame(rows, "user_id STRING, event_at TIMESTAMP_NTZ")
+    got = streams.sessions_of(df).collect()
+    want = _brute_sessions(rows, dt.timedelta(minutes=30))
+    assert sorted(tuple(r) for r in got) == sorted(want)
