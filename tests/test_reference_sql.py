@@ -6,10 +6,12 @@ import duckdb
 import pytest
 
 from salescope.plans import marts, reports
-from salescope.plans.reference_sql import REFERENCE_SQL
+from salescope.plans.reference_sql import REFERENCE_SQL as PLAN_SQL
 from salescope.streaming import events as streams
+from salescope.streaming.reference_sql import REFERENCE_SQL as STREAM_SQL
 from tests.compare import assert_same_rows
 
+REFERENCE_SQL = {**PLAN_SQL, **STREAM_SQL}
 TABLES = ("companies", "deals", "contacts", "backend_events")
 JOBS = {**{n: getattr(reports, n) for n in REFERENCE_SQL if hasattr(reports, n)},
         **{n: getattr(marts, n) for n in REFERENCE_SQL if hasattr(marts, n)},
