@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import pct, ratio_round
 from salescope.operators.deals import won_deals
+from salescope.operators.quality import normalized_text
 
 COMPANY_COLUMNS = (
     "company_id", "company_name", "domain", "industry", "country",
@@ -90,6 +91,35 @@ def reconcile_customers(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def contact_lifecycle_mix(companies: DataFrame, deals: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Contacts per lifecycle stage, case and outer white space folded, by kind of company.
+
+    ``company_group`` is ``customer`` (a known company with a won deal),
+    ``prospect`` (a known company without one) or ``unknown`` (no company
+    key, or a key missing from the company table). A stage that is empty
+    after folding is NULL. ``contacts`` counts distinct contact ids and
+    ``spellings`` the distinct raw stage texts folded into the stage.
+
+    Contacts are reduced to distinct (company, stage, spelling, contact)
+    rows before they meet the one-row-per-company flags; the join is left
+    to adaptive execution, which splits a very large company's partition.
+    """
+    stage = F.nullif(normalized_text("lifecycle_stage"), F.lit(""))
+    rows = contacts.select(
+        "company_id", stage.alias("lifecycle_stage"), F.col("lifecycle_stage").alias("_raw"), "contact_id",
+    ).distinct()
+    won = (won_deals(deals).where(F.col("company_id").isNotNull()).select("company_id").distinct()
+           .withColumn("_won", F.lit(True)))
+    flags = (companies.where(F.col("company_id").isNotNull()).select("company_id").distinct()
+             .join(won, "company_id", "left").withColumn("_known", F.lit(True)))
+    tagged = rows.join(flags, "company_id", "left")
+    group = (F.when(F.col("_won").isNotNull(), F.lit("customer"))
+             .when(F.col("_known").isNotNull(), F.lit("prospect")).otherwise(F.lit("unknown")))
+    return tagged.groupBy("lifecycle_stage", group.alias("company_group")).agg(
+        F.count_distinct("contact_id").cast("bigint").alias("contacts"),
+        F.count_distinct("_raw").cast("bigint").alias("spellings"),
+    )
+
 def customer_revenue_by_company(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """Per won company key (orphans included): deals, revenue, first and last win."""
     per_key = (
@@ -222,7 +252,7 @@ def deal_company_orphans(deals: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "acv_by_country", "contact_coverage_by_customer", "customer_companies",
+    "acv_by_country", "contact_coverage_by_customer", "contact_lifecycle_mix", "customer_companies",
     "customer_count_definitions", "customer_revenue_by_company", "customers_by",
     "deal_company_orphans", "new_customers_by_month", "reconcile_customers",
     "revenue_rollup_country_industry", "top_customers_by_revenue", "total_customers",

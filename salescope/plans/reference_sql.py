@@ -255,6 +255,18 @@ SELECT (SELECT count(*) FROM c WHERE k IN (SELECT k FROM d)) AS both,
   (SELECT count(*) FROM d WHERE k NOT IN (SELECT k FROM c)) AS deals_only"""
 
 
+CONTACT_LIFECYCLE_MIX_SQL = f"""WITH {SD},
+ct AS (SELECT DISTINCT hubspot_company_id AS company_id,
+         nullif(lower(regexp_replace(lifecycle_stage, '^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$', '', 'g')), '') AS lifecycle_stage,
+         lifecycle_stage AS raw_stage, contact_id FROM contacts),
+won AS (SELECT DISTINCT company_id FROM sd WHERE is_closed_won AND company_id IS NOT NULL),
+known AS (SELECT DISTINCT company_id FROM companies WHERE company_id IS NOT NULL)
+SELECT ct.lifecycle_stage,
+  CASE WHEN ct.company_id IN (SELECT company_id FROM known) AND ct.company_id IN (SELECT company_id FROM won) THEN 'customer'
+       WHEN ct.company_id IN (SELECT company_id FROM known) THEN 'prospect' ELSE 'unknown' END AS company_group,
+  count(DISTINCT contact_id) AS contacts, count(DISTINCT raw_stage) AS spellings
+FROM ct GROUP BY 1, 2"""
+
 ORG_COMPANY_KEY_OVERLAP_SQL = """WITH l AS (SELECT DISTINCT organization_id AS k FROM backend_events WHERE organization_id IS NOT NULL)
 SELECT count(*) AS left_keys, count(*) FILTER (WHERE k IN (SELECT CAST(company_id AS VARCHAR) FROM companies)) AS matched,
   count(*) - count(*) FILTER (WHERE k IN (SELECT CAST(company_id AS VARCHAR) FROM companies)) AS unmatched FROM l"""
@@ -504,6 +516,7 @@ REFERENCE_SQL: dict[str, str] = {
     "unknown_event_names": UNKNOWN_EVENT_NAMES_SQL,
     "non_eur_deals": NON_EUR_DEALS_SQL,
     "reconcile_customers": RECONCILE_CUSTOMERS_SQL,
+    "contact_lifecycle_mix": CONTACT_LIFECYCLE_MIX_SQL,
     "org_company_key_overlap": ORG_COMPANY_KEY_OVERLAP_SQL,
     "skipped_stages": SKIPPED_STAGES_SQL,
     "deal_company_orphans": DEAL_COMPANY_ORPHANS_SQL,

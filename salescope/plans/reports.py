@@ -149,6 +149,10 @@ def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return customers.new_customers_by_month(inputs.deals(spark, root), inputs.companies(spark, root))
 
 
+def contact_lifecycle_mix(spark: SparkSession, root: str) -> DataFrame:
+    return customers.contact_lifecycle_mix(
+        inputs.companies(spark, root), inputs.deals(spark, root), inputs.contacts(spark, root))
+
 def contact_coverage_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return customers.contact_coverage_by_customer(
         inputs.companies(spark, root), inputs.deals(spark, root), inputs.contacts(spark, root))

@@ -108,3 +108,26 @@ def test_small_building_blocks(spark, root):
     by_country = reports.customers_by_country(spark, root)
     assert [r.country for r in ordered_report(by_country, "customers", True, "country").collect()] == [
         "France", "Germany"]
+
+
+def test_contact_lifecycle_mix_folds_case_and_groups_companies(spark):
+    from salescope.operators.customers import contact_lifecycle_mix
+
+    # Made-up staged rows: company 1 has a won deal, company 2 has none, company 9 is
+    # missing from the company table; stage texts differ only by case and outer spaces.
+    companies = spark.createDataFrame([(1,), (2,), (2,)], "company_id BIGINT")
+    deals = spark.createDataFrame([(1, True), (2, False), (9, True), (None, True)],
+                                  "company_id BIGINT, is_closed_won BOOLEAN")
+    contacts = spark.createDataFrame([
+        ("a", "Customer", 1), ("b", " customer\t", 1), ("b", " customer\t", 1), ("c", "LEAD", 2),
+        ("d", "lead", 2), ("e", "  ", 2), ("f", None, None), ("g", "Lead", 9), (None, "lead", 2),
+    ], "contact_id STRING, lifecycle_stage STRING, company_id BIGINT")
+    got = {(r.lifecycle_stage, r.company_group): (r.contacts, r.spellings)
+           for r in contact_lifecycle_mix(companies, deals, contacts).collect()}
+    assert got == {
+        ("customer", "customer"): (2, 2),
+        ("lead", "prospect"): (2, 2),
+        (None, "prospect"): (1, 1),
+        (None, "unknown"): (1, 0),
+        ("lead", "unknown"): (1, 1),
+    }
