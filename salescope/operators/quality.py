@@ -142,13 +142,21 @@ def normalized_text(c: str | Column) -> Column:
 
 
 def contact_duplicate_emails(contacts: DataFrame) -> DataFrame:
-    """Normalized emails held by two or more distinct contacts, with their sorted ids."""
+    """Normalized emails held by two or more distinct contacts, with their sorted ids.
+
+    Distinct (email, contact) pairs are counted per email with plain hash
+    aggregates; ids are gathered only for the emails that turn out to be
+    shared, so the many single-contact emails never build a list.
+    """
+    pairs = (
+        contacts.where(F.col("email").isNotNull() & F.col("contact_id").isNotNull())
+        .select(normalized_text("email").alias("email"), "contact_id").distinct()
+    )
+    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("contacts")).where(F.col("contacts") >= 2)
     return (
-        contacts.where(F.col("email").isNotNull())
-        .groupBy(normalized_text("email").alias("email"))
-        .agg(F.array_sort(F.collect_set("contact_id")).alias("contact_ids"))
-        .select("email", F.size("contact_ids").cast("bigint").alias("contacts"), "contact_ids")
-        .where(F.col("contacts") >= 2)
+        pairs.join(shared, "email", "inner")
+        .groupBy("email", "contacts").agg(F.array_sort(F.collect_list("contact_id")).alias("contact_ids"))
+        .select("email", F.col("contacts").cast("bigint").alias("contacts"), "contact_ids")
     )
 
 

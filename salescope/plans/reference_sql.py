@@ -267,6 +267,12 @@ SELECT ct.lifecycle_stage,
   count(DISTINCT contact_id) AS contacts, count(DISTINCT raw_stage) AS spellings
 FROM ct GROUP BY 1, 2"""
 
+CONTACT_DUPLICATE_EMAILS_SQL = """WITH p AS (
+  SELECT DISTINCT lower(regexp_replace(email, '^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$', '', 'g')) AS email, contact_id
+  FROM contacts WHERE email IS NOT NULL AND contact_id IS NOT NULL)
+SELECT email, count(*) AS contacts, list_sort(list(contact_id)) AS contact_ids
+FROM p GROUP BY email HAVING count(*) >= 2"""
+
 ORG_COMPANY_KEY_OVERLAP_SQL = """WITH l AS (SELECT DISTINCT organization_id AS k FROM backend_events WHERE organization_id IS NOT NULL)
 SELECT count(*) AS left_keys, count(*) FILTER (WHERE k IN (SELECT CAST(company_id AS VARCHAR) FROM companies)) AS matched,
   count(*) - count(*) FILTER (WHERE k IN (SELECT CAST(company_id AS VARCHAR) FROM companies)) AS unmatched FROM l"""
@@ -517,6 +523,7 @@ REFERENCE_SQL: dict[str, str] = {
     "non_eur_deals": NON_EUR_DEALS_SQL,
     "reconcile_customers": RECONCILE_CUSTOMERS_SQL,
     "contact_lifecycle_mix": CONTACT_LIFECYCLE_MIX_SQL,
+    "contact_duplicate_emails": CONTACT_DUPLICATE_EMAILS_SQL,
     "org_company_key_overlap": ORG_COMPANY_KEY_OVERLAP_SQL,
     "skipped_stages": SKIPPED_STAGES_SQL,
     "deal_company_orphans": DEAL_COMPANY_ORPHANS_SQL,
