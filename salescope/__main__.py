@@ -1,7 +1,9 @@
 """Command line: run one job over a folder of raw tables.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m salescope \\
-        <job> <input folder> [--output <folder>] [--show N]
+    spark-submit --py-files salescope.zip --conf spark.checkpoint.dir=<shared folder> \\
+        salescope/__main__.py <job> <input folder> [--output <folder>] [--show N]
+
+    python -m salescope <job> <input folder> [--output <folder>] [--show N]
 
 Without ``--output`` the first rows are printed; with it the result is stored
 as Parquet, replacing any earlier copy.
