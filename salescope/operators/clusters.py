@@ -37,7 +37,7 @@ def star_edges(records: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, label``: the smallest id of each record's connected component.
 
     ``edges`` are undirected (``src``, ``dst``). Every round costs two joins
@@ -49,7 +49,8 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 64)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         proposals = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.min("label").alias("nb"))
         step = labels.join(proposals, "id", "left").select(
@@ -61,8 +62,6 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 64)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels
 
 
