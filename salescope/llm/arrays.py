@@ -7,6 +7,7 @@ of a batch. A text is never divided: a longer one is a chunk of its own.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,3 +65,51 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+_PIECE = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BLANK = np.zeros(256, bool)
+_BLANK[[9, 10, 11, 12, 13, 32]] = True
+# A random number for every byte; A-Z have those of a-z.
+_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_VALUE[65:91] = _VALUE[97:123]
+
+
+@functools.cache
+def _all_powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the power 0, 1 ... n-1; usual lengths share one table."""
+    return _all_powers(int(base), _PIECE)[:n] if n <= _PIECE else _all_powers.__wrapped__(int(base), n)
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash per word of all rows, and where each row's words begin in them.
+
+    Words are runs of bytes that are not ASCII white space; A-Z count as a-z.
+    """
+    limit = np.zeros(len(data) + 1, bool)
+    limit[starts] = True
+    word = ~_BLANK[data]
+    before, after = np.ones(len(data), bool), np.ones(len(data), bool)
+    before[1:] = ~word[:-1]
+    after[:-1] = ~word[1:]
+    begins = np.flatnonzero(word & (before | limit[:-1]))
+    ends = np.flatnonzero(word & (after | limit[1:])) + 1
+    hashes = np.empty(len(begins), np.uint64)
+    first = 0
+    while first < len(begins):
+        last = max(first + 1, int(np.searchsorted(ends, begins[first] + _PIECE, "right")))
+        a, b = begins[first], ends[last - 1]
+        total = np.zeros(b - a + 1, np.uint64)
+        np.cumsum(_VALUE[data[a:b]] * _powers(_BASE, b - a), out=total[1:])
+        head, tail = begins[first:last] - a, ends[first:last] - a
+        hashes[first:last] = (total[tail] - total[head]) * _powers(_INVERSE, b - a)[head]
+        first = last
+    return mix(hashes + (ends - begins).astype(np.uint64)), np.searchsorted(begins, starts)
