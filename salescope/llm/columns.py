@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: One word: a run of characters that are not ASCII white space.
@@ -14,6 +16,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def whole_row(rows: DataFrame, replaced: Collection[str] = ()) -> Column:
+    """All columns as one, but for those to be replaced.
+
+    Operators carry a table's own columns in this one, so that no name in it can
+    clash with theirs. ``select("row.*")`` lays them out again.
+    """
+    return F.struct(*[rows[f"`{c}`"] for c in rows.columns if c not in replaced]).alias("row")
+
+
 def filled(text: Column | str) -> Column:
     """The text, with NULL as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.llm.arrays import fold_letters, text_chunks
+from salescope.llm.columns import whole_row
 
 #: Length of a context with the byte that follows it.
 DEPTH = 4
@@ -166,7 +167,9 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] | None =
     """
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
              T.StructField("bits_per_byte", T.DoubleType())]
-    names = [c for c in (docs.columns if keep is None else keep) if c not in [f.name for f in added]]
+    dropped = [f.name for f in added] + ([c for c in docs.columns if c not in keep] if keep else [])
+    source = docs.select(
+        whole_row(docs, dropped), F.when(_has_letter(F.col("text")), F.col("text")).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,7 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] | None =
         names_of = np.array(model.languages, dtype=object)
         for batch in batches:
             best, chance, rate = [], [], []
-            for _, _, data, starts in text_chunks(batch.column("_text")):
+            for _, _, data, starts in text_chunks(batch.column("text")):
                 data, starts = fold_letters(data, starts, digits=False)
                 bits = model.bits(data, starts)
                 least = bits.min(axis=1)
@@ -183,21 +186,30 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] | None =
                 rate.append(least / np.maximum(np.diff(starts), 1))
             join = lambda parts: np.concatenate(parts) if parts else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(names_of[join(best).astype(int)], pa.string()),
-                 pa.array(join(chance)), pa.array(join(rate))], [*names, *(f.name for f in added)])
+                [batch.column("row"), pa.array(names_of[join(best).astype(int)], pa.string()),
+                 pa.array(join(chance)), pa.array(join(rate))], ["row", *(f.name for f in added)])
 
-    schema = T.StructType([*(docs.schema[n] for n in names), *added])
-    source = docs.select(*names, F.when(_has_letter(F.col("text")), F.col("text")).alias("_text"))
     known = F.col("bits_per_byte") > 0
-    return source.mapInArrow(score, schema).withColumns({
-        "lang_pred": F.when(known, F.col("lang_pred")).otherwise(F.lit(UNKNOWN)),
-        "score": F.when(known, F.col("score")).otherwise(F.lit(0.0))})
+    return source.mapInArrow(score, T.StructType([source.schema["row"], *added])).select(
+        "row.*", F.when(known, F.col("lang_pred")).otherwise(F.lit(UNKNOWN)).alias("lang_pred"),
+        F.when(known, F.col("score")).otherwise(F.lit(0.0)).alias("score"), "bits_per_byte")
 
 
 def _has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """The documents with a recognizable language; a missing ``lang`` is filled in.
+
+    Those without a letter go. The trees are grown from the labelled documents.
+    """
+    found = identify(docs.select(whole_row(docs), "text"), train(docs), keep=["row"])
+    filled_in = F.coalesce(F.col("row.lang"), F.col("lang_pred"))
+    return found.where(F.col("lang_pred") != UNKNOWN).select(
+        *[(filled_in if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def language_report(docs: DataFrame) -> DataFrame:
     """Predicted language of every document, learnt from four fifths of them.
 

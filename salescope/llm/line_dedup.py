@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.llm.columns import BLANKS, filled, lower_ascii
+from salescope.llm.columns import BLANKS, filled, lower_ascii, whole_row
 from salescope.sources.sinks import shared_dir
 
 MIN_CHARS = 40
@@ -184,25 +184,25 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     are one document; rows without an id are together one document that never wins. A NULL text is one empty
     line and becomes empty. Columns of the added names are replaced.
     """
-    added = T.StructType([T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    names = [c for c in docs.columns if c not in added.names]
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     bitmaps = keep_bitmaps(docs, min_chars, min_docs)
-    joined = docs.select(*names).withColumn("_doc", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn(
-        "_copy", _text_key())
-    joined = joined.join(bitmaps, (F.col("_doc") == F.col("doc")) & (F.col("_copy") == F.col("copy")), "left").select(
-        *names, F.col("keep").alias("_keep"))
+    joined = docs.select(
+        whole_row(docs, ["text", "n_lines", "n_dropped"]), "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
+        _text_key().alias("copy")).join(bitmaps, ["doc", "copy"], "left").select("row", "text", "keep")
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [_apply(text or "", keep) for text, keep in zip(
-                batch.column("text").to_pylist(), batch.column("_keep").to_pylist())]
+                batch.column("text").to_pylist(), batch.column("keep").to_pylist())]
             texts, lines, gone = zip(*results) if results else ((), (), ())
-            columns = {n: batch.column(n) for n in names} | {
-                "text": pa.array(texts, pa.string()), "n_lines": pa.array(lines, pa.int64()),
-                "n_dropped": pa.array(gone, pa.int64())}
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(gone, pa.int64())],
+                ["row", "text", "n_lines", "n_dropped"])
 
-    return joined.mapInArrow(shorten, T.StructType([*(docs.schema[n] for n in names), *added]))
+    schema = T.StructType([joined.schema["row"], T.StructField("text", T.StringType()),
+                           T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    return joined.mapInArrow(shorten, schema).select(
+        *["text" if n == "text" else F.col("row")[n].alias(n) for n in names], "n_lines", "n_dropped")
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.columns import word_count
+from salescope.llm.columns import whole_row, word_count
 
 #: Blocks per source. The tables of blocks and draws grow with the number of
 #: sources of a mix, not with their documents.
@@ -115,8 +115,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     separately. An empty table stays empty. Columns of the added names are replaced.
     """
     added = ["size", "source_size", "target", "shards"]
-    sized = docs.drop(*added).withColumn("size", word_count(F.col("text"))).withColumn(
-        "_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)))
+    sized = docs.select(
+        whole_row(docs, added), "doc_id", "source", word_count(F.col("text")).alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).alias("_block"))
     plan = plan_blocks(sized.select("source", "_block", "size"), weights, max_repeats, shards, seed)
     joined = sized.join(
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_number")))
@@ -127,15 +128,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
         "_middle", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
     cut = cut.withColumn("shards", F.when(
         F.col("_middle") <= F.col("_room"), F.concat("shards", F.array("_part"))).otherwise(F.col("shards")))
-    names = [*[c for c in docs.columns if c not in added], *added]
-    return whole.select(*names).unionByName(cut.select(*names))
+    return whole.select("row.*", *added).unionByName(cut.select("row.*", *added))
 
 
 def mixed_rows(mixed: DataFrame, columns: Sequence[str], seed: int = 31) -> DataFrame:
     """The mix itself: one row per taken copy, in random order within each partition."""
-    copies = mixed.select(*columns, F.posexplode("shards").alias("_copy", "_shard"))
+    copies = mixed.select(
+        F.struct(*columns).alias("row"), F.posexplode("shards").alias("copy", "shard"))
     return copies.sortWithinPartitions(
-        "_shard", F.xxhash64(F.lit(seed), "_shard", "doc_id", "_copy")).select(*columns)
+        "shard", F.xxhash64(F.lit(seed), "shard", "row.doc_id", "copy")).select("row.*")
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:

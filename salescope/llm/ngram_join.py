@@ -26,11 +26,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm import bloom
 from salescope.llm.arrays import mix
+from salescope.llm.columns import filled, whole_row
 from salescope.llm.shingles import set_key, shingle_sets
 from salescope.operators.clusters import connected_components
 from salescope.sources.sinks import shared_dir
@@ -124,8 +125,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(len(s), set_key(s)) for s in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()),
-             pa.array([key for _, key in sets], pa.int64())], ["doc_id", "n_shingles", "set_key"])
+            [batch.column("doc_id"), batch.column("copy"), pa.array([n for n, _ in sets], pa.int64()),
+             pa.array([key for _, key in sets], pa.int64())], ["doc_id", "copy", "n_shingles", "set_key"])
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -222,6 +223,10 @@ def _compare(percent: int):
     return compare
 
 
+def _copy() -> Column:
+    return F.xxhash64(filled("text"))
+
+
 def _candidate_edges(texts: DataFrame, percent: int) -> DataFrame:
     """``src, dst``: sets that share a segment which neither leaves out, as a star per segment."""
     rows = texts.mapInArrow(_signature_rows(percent), "signature bigint, set_key bigint, spare int")
@@ -237,18 +242,15 @@ def _candidate_edges(texts: DataFrame, percent: int) -> DataFrame:
     return kept.where("set_key != first").select(F.col("set_key").alias("src"), F.col("first").alias("dst")).distinct()
 
 
-def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row.
+def _components(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, copy, n_shingles, set_key`` of every row, and ``set_key, label`` of every set with words.
 
-    Two documents link when their sets of five-word shingles have a Jaccard similarity of at
-    least ``percent`` / 100. ``component_id`` is the smallest ``doc_id`` that links
-    lead to. Equal texts always link; a text without words, or NULL, is linked with nothing. A NULL
-    id is carried along and never names a component that has another id. Repeated rows are
-    all returned. An empty table gives an empty result, and other columns are ignored.
+    ``copy`` tells texts with the same id apart.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
-    described = texts.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_key bigint").checkpoint()
+    texts = docs.select("doc_id", "text", _copy().alias("copy"))
+    described = texts.mapInArrow(
+        _describe, "doc_id bigint, copy bigint, n_shingles bigint, set_key bigint").checkpoint()
     edges = _candidate_edges(texts.select("text"), percent).checkpoint()
     touched = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     clusters = connected_components(touched, edges)
@@ -269,10 +271,39 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = pairs.applyInArrow(_compare(percent), "src bigint, dst bigint").checkpoint()
 
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-    own_id = described.groupBy("set_key").agg(F.min("doc_id").alias("least_id")).where("set_key != 0")
-    named = own_id.join(linked.withColumnRenamed("id", "set_key"), "set_key", "left").withColumn(
-        "label", F.coalesce("label", "set_key"))
-    components = named.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    named = named.join(components, "label").select("set_key", "component_id")
+    labels = described.where("set_key != 0").select("set_key").distinct().join(
+        linked.withColumnRenamed("id", "set_key"), "set_key", "left")
+    return described, labels.select("set_key", F.coalesce("label", "set_key").alias("label"))
+
+
+def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row.
+
+    Two documents link when their sets of five-word shingles have a Jaccard similarity of at
+    least ``percent`` / 100. ``component_id`` is the smallest ``doc_id`` that links
+    lead to. Equal texts always link; a text without words, or NULL, is linked with nothing. A NULL
+    id is carried along and never names a component that has another id. Repeated rows are
+    all returned. An empty table gives an empty result, and other columns are ignored.
+    """
+    described, labels = _components(docs, percent)
+    ids = described.groupBy("set_key").agg(F.min("doc_id").alias("least_id")).join(labels, "set_key")
+    least = ids.groupBy("label").agg(F.min("least_id").alias("component_id"))
+    named = ids.join(least, "label").select("set_key", "component_id")
     return described.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: the one with the smallest ``doc_id``.
+
+    Groups are the components of ``link_similar``. A row without an id stays only if no other of its group
+    has one. Texts without words are similar to nothing and stay; of rows that agree in id and text one stays.
+    """
+    described, labels = _components(docs, percent)
+    choice = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "copy")
+    best = described.groupBy("set_key").agg(F.min(choice).alias("best")).join(labels, "set_key")
+    best = best.groupBy("label").agg(F.min("best").alias("best")).select("best.doc_id", "best.copy")
+    best = best.unionByName(described.where("set_key = 0").select("doc_id", "copy")).distinct()
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), _copy().alias("own_copy"))
+    return rows.join(best, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_copy") == F.col("copy")), "left_semi"
+                     ).dropDuplicates(["own_id", "own_copy"]).select("row.*")

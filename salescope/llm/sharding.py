@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.columns import filled
+from salescope.llm.columns import filled, whole_row
 
 #: Rows are numbered bucket by bucket, so that numbering runs in parallel.
 BUCKETS = 4096
@@ -28,24 +28,22 @@ def _quotient(x: Column, by: int) -> Column:
 
 
 def global_row_numbers(docs: DataFrame) -> DataFrame:
-    """Add ``row_number``: 0..N-1, decided by the rows' content alone.
+    """``row`` with all columns, and ``row_number``: 0..N-1, decided by the rows' content alone.
 
     Buckets of hashed rows are numbered separately and joined to the few
     offsets of the buckets before them. Rows alike in every column are
     interchangeable.
     """
     hashable = [c for c, kind in docs.dtypes if "map<" not in kind]
-    bucketed = docs.withColumn("_tie", F.xxhash64(*hashable)).withColumn(
-        "_bucket", F.pmod("_tie", F.lit(BUCKETS)))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucketed.groupBy("_bucket").count().select(
-        "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy("doc_id", "_tie"))
+    bucketed = docs.select(whole_row(docs), F.xxhash64(*[docs[f"`{c}`"] for c in hashable]).alias("tie")).withColumn(
+        "bucket", F.pmod("tie", F.lit(BUCKETS)))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy("bucket").count().select(
+        "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "tie"))
     # At most BUCKETS rows of two numbers: a proven bound for the broadcast.
-    return (bucketed.withColumn("_within", within)
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn("row_number", F.col("_offset") + F.col("_within") - 1)
-            .drop("_bucket", "_tie", "_within", "_offset"))
+    return bucketed.withColumn("within", within).join(F.broadcast(offsets), "bucket").select(
+        "row", (F.col("offset") + F.col("within") - 1).alias("row_number"))
 
 
 def feistel_permutation(number: Column, n: int, seed: int) -> Column:
@@ -84,11 +82,10 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame
     """
     n = docs.count()
     numbered = global_row_numbers(docs.drop("shard", "slot"))
-    placed = numbered.withColumn("_place", feistel_permutation(F.col("row_number"), n, seed))
+    placed = numbered.select("row", feistel_permutation(F.col("row_number"), n, seed).alias("place"))
     return placed.select(
-        *[c for c in numbered.columns if c != "row_number"],
-        F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
-        _quotient(F.col("_place"), shards).alias("slot"))
+        "row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+        _quotient(F.col("place"), shards).alias("slot"))
 
 
 def shard_report(docs: DataFrame, shards: int = 8) -> DataFrame:
