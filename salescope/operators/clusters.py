@@ -3,9 +3,7 @@
 Records sharing a key are linked to the smallest record of that key (a star,
 not all pairs), so the number of edges grows linearly with the records even
 when one key is shared by very many of them. Components are then found by
-iterated minimum-label propagation with pointer jumping: each round every
-record takes the smallest label among its neighbours, then the label of its
-label. Each round's labels are checkpointed to the cluster's shared
+merging linked records round by round. Each round is stored in the cluster's shared
 checkpoint folder, which cuts the plan's lineage and lets a lost executor
 recompute only the current round.
 """
@@ -18,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.quality import normalized_text
-from salescope.sources.sinks import shared_dir
+from salescope.sources.sinks import stored
 
 
 def star_edges(records: DataFrame, key: Column) -> DataFrame:
@@ -40,29 +38,38 @@ def star_edges(records: DataFrame, key: Column) -> DataFrame:
 def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, label``: the smallest id of each record's connected component.
 
-    ``edges`` are undirected (``src``, ``dst``). Every round costs two joins
-    on the record id; rounds needed grow with the logarithm of the longest
-    chain thanks to pointer jumping, and the loop stops as soon as a round
-    changes no label.
+    ``edges`` are undirected (``src``, ``dst``). Each round merges every linked record
+    into a neighbour and carries on with the links between merged records, so the work shrinks
+    by a constant factor a round and the loop ends when no link is left. Neighbours are picked in an order that
+    is random anew in each round, which keeps long chains from merging one by one.
     """
-    shared_dir(ids.sparkSession)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    changed = 1
-    while changed:
-        proposals = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
-            F.col("src").alias("id")).agg(F.min("label").alias("nb"))
-        step = labels.join(proposals, "id", "left").select(
-            "id", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        # Pointer jumping: adopt the label of the current label.
-        jumped = step.join(
-            step.select(F.col("id").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-    return labels
+    merges: list[DataFrame] = []
+    links = stored(edges.select("src", "dst").where("src != dst").distinct())
+    while not links.isEmpty():
+        turn = F.lit(len(merges))
+        ranked = lambda c: F.struct(F.xxhash64(turn, c).alias("rank"), F.col(c).alias("id"))
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        merged = stored(both.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select(
+            F.col("src").alias("id"), F.least("near", ranked("src"))["id"].alias("into")))
+        merged = stored(_follow(_follow(merged, merged), merged))
+        merges.append(merged)
+        for end in ("src", "dst"):
+            links = links.join(merged.withColumnRenamed("id", end), end).withColumn(end, F.col("into")).drop("into")
+        links = stored(links.where("src != dst").distinct())
+    if not merges:
+        return ids.select("id", F.col("id").alias("label"))
+    roots = merges.pop()
+    while merges:
+        roots = _follow(merges.pop(), roots)
+    least = roots.groupBy("into").agg(F.min("id").alias("label"))
+    return ids.select("id").join(roots.join(least, "into").select("id", "label"), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label"))
+
+
+def _follow(merged: DataFrame, further: DataFrame) -> DataFrame:
+    """Where records end up that are merged twice."""
+    onward = further.select(F.col("id").alias("into"), F.col("into").alias("end"))
+    return merged.join(onward, "into", "left").select("id", F.coalesce("end", "into").alias("into"))
 
 
 def _clusters(records: DataFrame, keys: Sequence[Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,5 +65,16 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh folder among the checkpoints and read back.
+
+    Cuts the lineage as ``checkpoint`` does. Unlike a checkpoint, the result has the size
+    statistics of its files instead of estimates, which loops of joins would multiply without end.
+    """
+    path = f"{shared_dir(df.sparkSession)}/salescope/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_location(spark: SparkSession, source_root: str, *parts: str) -> str:
     return os.path.join(warehouse(spark, source_root), *parts)
