@@ -123,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_number")))
     whole = joined.where(F.col("_part").isNull())
     # One block per source is cut: there documents are taken in order while the middle of each fits.
-    order = Window.partitionBy("_source", "_number").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    order = Window.partitionBy("_source", "_number").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     cut = joined.where(F.col("_part").isNotNull()).withColumn(
         "_middle", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
     cut = cut.withColumn("shards", F.when(
