@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Time text accepted by the CRM exports and the event collector:
 # `yyyy-MM-dd HH:mm:ss`, optionally with `T` for the space and a fraction of
 # a second. Anything else (empty, `N/A`, `31/03/2025`, a bare year) is NULL.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 MONEY_TYPE = "decimal(38,9)"
 

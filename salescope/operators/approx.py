@@ -25,16 +25,13 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_monthly_active_users(user_events: DataFrame, timed_months: DataFrame) -> DataFrame:
+def approx_monthly_active_users(timed: DataFrame) -> DataFrame:
     """Estimated distinct users per month that has any timed event.
 
-    ``timed_months`` lists the months to report (months whose only events
-    lack a user still get a row, with an estimate of 0).
+    Months whose only events lack a user get an estimate of 0. Repeated deliveries change nothing.
     """
-    est = user_events.groupBy(month_start("event_at").alias("month")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("active_users_est"))
-    return timed_months.join(est, "month", "left").select(
-        "month", F.coalesce("active_users_est", F.lit(0)).cast("bigint").alias("active_users_est"))
+    return timed.groupBy(month_start("event_at").alias("month")).agg(
+        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("active_users_est"))
 
 
 def approx_distinct_users_by_org(user_events: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def total_customers(deals: DataFrame, companies: DataFrame | None = None) -> Dat
 
 def customer_companies(companies: DataFrame, deals: DataFrame) -> DataFrame:
     """Company rows that have at least one won deal, each once."""
-    won = won_deals(deals).select("company_id").where(F.col("company_id").isNotNull())
+    won = won_company_ids(deals).where(F.col("company_id").isNotNull())
     return companies.join(won, "company_id", "left_semi")
 
 
@@ -150,8 +150,8 @@ def top_customers_by_revenue(deals: DataFrame, companies: DataFrame, k: int = 20
     """
     revenue = (
         won_deals(deals).where(F.col("amount").isNotNull())
-        .join(companies.select("company_id"), "company_id", "left_semi")
         .groupBy("company_id").agg(F.sum("amount").alias("_revenue"))
+        .join(companies.select("company_id"), "company_id", "left_semi")
     )
     top = revenue.orderBy(F.desc("_revenue"), F.asc("company_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -165,8 +165,8 @@ def new_customers_by_month(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """New customers per month of their first dated win, with the running total."""
     first = (
         won_deals(deals).where(F.col("close_date").isNotNull())
-        .join(companies.select("company_id"), "company_id", "left_semi")
         .groupBy("company_id").agg(F.trunc(F.min("close_date").cast("date"), "month").alias("month"))
+        .join(companies.select("company_id"), "company_id", "left_semi")
     )
     monthly = first.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
     running = F.sum("new_customers").over(

@@ -288,7 +288,8 @@ def funnel_by_created_month(deals: DataFrame, stages: Stages = STAGES) -> DataFr
     """Per deal creation month: deals created, deals entering each stage, and outcomes.
 
     Shows whether newer deals move through the funnel better than older
-    ones. One aggregate per month; stage columns are ``entered_<stage>``.
+    ones. The win rate is the share of closed deals, so deals still open don't
+    make a new month look worse. One aggregate per month; stage columns are ``entered_<stage>``.
     """
     outcome = outcome_expr()
     return deals.where(F.col("created_at").isNotNull()).groupBy(
@@ -299,4 +300,4 @@ def funnel_by_created_month(deals: DataFrame, stages: Stages = STAGES) -> DataFr
         F.count_if(outcome == "won").cast("bigint").alias("won"),
         F.count_if(outcome == "lost").cast("bigint").alias("lost"),
         F.count_if(outcome == "open").cast("bigint").alias("open"),
-    ).withColumn("win_rate_pct", pct(F.col("won"), F.col("deals_created"), 1))
+    ).withColumn("win_rate_pct", pct(F.col("won"), F.col("won") + F.col("lost"), 1))

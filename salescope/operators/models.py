@@ -145,12 +145,17 @@ def won_revenue_forecast(enriched: DataFrame, horizon: int = 6) -> DataFrame:
     The trend is an ordinary least-squares line over the month index, fitted
     with Spark's ``regr_slope`` and ``regr_intercept`` aggregates over the
     monthly totals. History months get their actual revenue beside the
-    fitted value; future months have a forecast only.
+    fitted value, and 0 where nothing was won or no won deal has an amount; future months have a
+    forecast only.
     """
     monthly = (
         enriched.where((F.col("outcome") == "won") & F.col("close_month").isNotNull())
-        .groupBy("close_month").agg(F.sum("amount").cast("double").alias("won_revenue"))
+        .groupBy("close_month").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("won_revenue"))
     )
+    calendar = monthly.agg(F.min("close_month").alias("lo"), F.max("close_month").alias("hi")).where(
+        F.col("lo").isNotNull()).select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("close_month"))
+    monthly = calendar.join(monthly, "close_month", "left").select(
+        F.col("close_month").cast("date").alias("close_month"), F.coalesce("won_revenue", F.lit(0.0)).alias("won_revenue"))
     idx = (F.year("close_month") * 12 + F.month("close_month") - 1).cast("double")
     series = monthly.withColumn("t", idx)
     # Fit and last month are scalar subqueries over the monthly rows.
@@ -159,11 +164,12 @@ def won_revenue_forecast(enriched: DataFrame, horizon: int = 6) -> DataFrame:
     last = series.agg(F.max("close_month")).scalar()
     future = series.limit(1).select(
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
-    ).select(F.add_months(last, F.col("k")).alias("month"), F.lit(None).cast("double").alias("won_revenue"))
-    hist = series.select(F.col("close_month").alias("month"), "won_revenue")
+    ).select(F.add_months(last, F.col("k")).alias("month"), F.lit(None).cast("double").alias("won_revenue"),
+             F.lit(True).alias("is_forecast"))
+    hist = series.select(F.col("close_month").alias("month"), "won_revenue", F.lit(False).alias("is_forecast"))
     t = (F.year("month") * 12 + F.month("month") - 1).cast("double")
     return hist.unionByName(future).select(
         "month", "won_revenue",
         F.greatest(intercept + slope * t, F.lit(0.0)).alias("forecast_revenue"),
-        F.col("won_revenue").isNull().alias("is_forecast"),
+        "is_forecast",
     )

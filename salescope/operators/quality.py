@@ -123,10 +123,10 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def unknown_event_names(events: DataFrame) -> DataFrame:
+def unknown_event_names(raw_events: DataFrame) -> DataFrame:
     """Event names outside the accepted list, with the number of distinct events."""
-    return check_accepted_values(events, "event_name", ACCEPTED_EVENT_NAMES).select(
-        "event_name", F.col("count").cast("bigint").alias("events"))
+    unknown = raw_events.where(~F.col("event_name").isin(list(ACCEPTED_EVENT_NAMES)))
+    return unknown.groupBy("event_name").agg(F.count_distinct("event_id").cast("bigint").alias("events"))
 
 
 def non_eur_deals(deals: DataFrame) -> DataFrame:
@@ -197,18 +197,18 @@ def event_rejection_reason() -> Column:
     )
 
 
-def validate_events(raw_events: DataFrame) -> DataFrame:
-    """One raw row per (event_id, received_at) with a ``reason`` column (NULL when valid).
+def rejected_events(raw_events: DataFrame) -> DataFrame:
+    """``event_id, received_at, reason`` of rows that fail validation, once per id and receipt time.
 
-    Identical repeated rows collapse; should two different rows ever share
-    an id and receipt time, the smallest by content is judged, so the split
-    is deterministic.
+    Every row is judged on its own. Should different rows share an id and receipt time, the
+    reason that is checked first is given.
     """
-    pick = F.min(F.struct("event_timestamp", "event_name", "user_id", "organization_id", "properties"))
-    rows = raw_events.groupBy("event_id", "received_at").agg(pick.alias("_r")).select(
-        "event_id", "_r.event_name", "_r.event_timestamp", "_r.user_id", "_r.organization_id",
-        "received_at", "_r.properties")
-    return rows.withColumn("reason", event_rejection_reason())
+    reason = event_rejection_reason()
+    order = {"bad_time": 1, "no_user": 2, "bad_name": 3}
+    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])[reason]
+    first = raw_events.where(reason.isNotNull()).groupBy("event_id", "received_at").agg(F.min(rank).alias("_rank"))
+    return first.select("event_id", "received_at", F.element_at(
+        F.array(*[F.lit(name) for name in order]), F.col("_rank")).alias("reason"))
 
 
 def key_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:

@@ -182,9 +182,8 @@ def search_funnel_by_cohort(user_events: DataFrame) -> DataFrame:
 
     Per user, the first event, the first search creation and the last export
     are plain partial aggregates. The first execution at or after the
-    creation depends on that creation time, so executions are joined to the
-    one-row-per-user table and reduced again; the join is left to adaptive
-    execution, which splits very busy users' partitions.
+    creation depends on that creation time. Executions are therefore reduced to the earliest of each
+    user and day before they meet it; only those of the very day of the creation are compared one by one.
     """
     name = F.col("event_name")
     per_user = user_events.groupBy("user_id").agg(
@@ -193,12 +192,16 @@ def search_funnel_by_cohort(user_events: DataFrame) -> DataFrame:
         F.max(F.when(name == "SearchExported", F.col("event_at"))).alias("_x"),
     )
     created = per_user.where(F.col("_c").isNotNull()).select("user_id", "_c")
-    executed = (
-        user_events.where(name == "SearchExecuted").select("user_id", "event_at")
-        .join(created, "user_id", "inner")
-        .where(F.col("event_at") >= F.col("_c"))
-        .groupBy("user_id").agg(F.min("event_at").alias("_e"))
+    day = F.col("event_at").cast("date")
+    runs = user_events.where(name == "SearchExecuted").select("user_id", day.alias("_day"), "event_at")
+    later = (
+        runs.groupBy("user_id", "_day").agg(F.min("event_at").alias("event_at"))
+        .join(created, "user_id").where(F.col("_day") > F.col("_c").cast("date"))
     )
+    same_day = runs.join(created.withColumn("_day", F.col("_c").cast("date")), ["user_id", "_day"]).where(
+        F.col("event_at") >= F.col("_c"))
+    executed = later.select("user_id", "event_at").unionByName(same_day.select("user_id", "event_at")).groupBy(
+        "user_id").agg(F.min("event_at").alias("_e"))
     staged = per_user.join(executed, "user_id", "left").select(
         month_start("_first").alias("cohort_month"),
         F.col("_c").isNotNull().alias("created"), "_e", "_x")

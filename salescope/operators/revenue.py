@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -61,8 +64,11 @@ def deal_size_histogram(deals: DataFrame, bins: int = 10) -> DataFrame:
     lo = amounts.agg(F.min("amount")).scalar()
     hi = amounts.agg(F.max("amount")).scalar()
     span = hi - lo
-    raw_bin = F.floor((F.col("amount") - lo) * bins / span) + 1
-    b = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("bigint")
+    # Bin edges are compared, not divided by, so no rounding moves an amount to another bin.
+    exact = "decimal(30,9)"
+    above = (F.col("amount") - lo).cast(exact) * bins
+    edges = [(above >= span.cast(exact) * k).cast("bigint") for k in range(1, bins)]
+    b = F.when(span == 0, F.lit(1)).otherwise(reduce(add, edges, F.lit(1))).cast("bigint")
     counted = amounts.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("deals"))
     width = span / bins
     return counted.select(

@@ -27,9 +27,14 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(spark, root, name)
 
 
-def deals(spark: SparkSession, root: str) -> DataFrame:
-    """Staged deals, one row per deal."""
-    return clean_deals(raw(spark, root, "deals"))
+def deals(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
+    """Staged deals, one row per deal.
+
+    ``only`` is an SQL filter on raw columns. Repeated rows of a deal are identical, so it is applied before
+    they are removed and reaches the scan.
+    """
+    rows = raw(spark, root, "deals")
+    return clean_deals(rows if only is None else rows.where(only))
 
 
 def companies(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +69,12 @@ def user_events(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     ).where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
 
 
+def event_times(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """``event_at`` of raw event rows with a parsable time, and other columns (copies kept)."""
+    return raw(spark, root, "backend_events").select(
+        parse_time("event_timestamp").alias("event_at"), *extra).where(F.col("event_at").isNotNull())
+
+
 def read_raw_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table whose file schema is first checked against the declared one."""
     return read_raw(spark, root, name, validate=True)

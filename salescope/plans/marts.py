@@ -56,8 +56,8 @@ def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
     written; each copy replaces the previous one in full.
     """
     counts = []
-    for name in RAW_TABLES:
-        src = inputs.read_raw_checked(spark, root, name)
+    sources = {name: inputs.read_raw_checked(spark, root, name) for name in RAW_TABLES}
+    for name, src in sources.items():
         stored = publish_table(src, table_location(spark, root, "raw", name))
         counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
                       .select(F.lit(name).alias("table_name"), "rows_loaded"))

@@ -479,7 +479,7 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS created_month, count(*)
   count(e_contract_negotiation) AS entered_contract_negotiation,
   count(*) FILTER (WHERE outcome = 'won') AS won, count(*) FILTER (WHERE outcome = 'lost') AS lost,
   count(*) FILTER (WHERE outcome = 'open') AS open,
-  {_pct("count(*) FILTER (WHERE outcome = 'won')", 'count(*)', 1)} AS win_rate_pct
+  {_pct("count(*) FILTER (WHERE outcome = 'won')", "count(*) FILTER (WHERE outcome <> 'open')", 1)} AS win_rate_pct
 FROM ed WHERE created_at IS NOT NULL GROUP BY 1"""
 
 

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions import month_start, parse_time
 from salescope.operators import activity, approx, clusters, customers, funnel, models, quality
 from salescope.operators import retention, revenue, trends
 from salescope.operators.staging import NEGOTIATION, clean_events
@@ -20,6 +19,9 @@ from salescope.sources import publish_table, table_location
 
 # ---------------------------------------------------------------- deals and funnel
 
+#: Raw rows of won deals.
+WON = "is_closed_won"
+
 
 def stage_outcomes(spark: SparkSession, root: str, stage: str = NEGOTIATION) -> DataFrame:
     return funnel.stage_outcomes(inputs.enriched(spark, root), stage)
@@ -82,15 +84,15 @@ def formatted_revenue_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deal_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.deal_size_histogram(inputs.deals(spark, root), bins=10)
+    return revenue.deal_size_histogram(inputs.deals(spark, root, only=WON), bins=10)
 
 
 def won_deals_missing_amount(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.won_deals_missing_amount(inputs.deals(spark, root))
+    return revenue.won_deals_missing_amount(inputs.deals(spark, root, only=WON))
 
 
 def lost_deals_with_won_time(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.lost_deals_with_won_time(inputs.deals(spark, root))
+    return revenue.lost_deals_with_won_time(inputs.deals(spark, root, only="date_entered_closed_won is not null"))
 
 
 def monthly_deal_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -114,19 +116,19 @@ def open_deals_by_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def won_company_ids(spark: SparkSession, root: str) -> DataFrame:
-    return customers.won_company_ids(inputs.deals(spark, root))
+    return customers.won_company_ids(inputs.deals(spark, root, only=WON))
 
 
 def customer_companies(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_companies(inputs.companies(spark, root), inputs.deals(spark, root))
+    return customers.customer_companies(inputs.companies(spark, root), inputs.deals(spark, root, only=WON))
 
 
 def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customers_by(inputs.companies(spark, root), inputs.deals(spark, root), "country")
+    return customers.customers_by(inputs.companies(spark, root), inputs.deals(spark, root, only=WON), "country")
 
 
 def customers_by_industry(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customers_by(inputs.companies(spark, root), inputs.deals(spark, root), "industry")
+    return customers.customers_by(inputs.companies(spark, root), inputs.deals(spark, root, only=WON), "industry")
 
 
 def customer_count_definitions(spark: SparkSession, root: str) -> DataFrame:
@@ -142,11 +144,11 @@ def customer_revenue_by_company(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return customers.top_customers_by_revenue(inputs.deals(spark, root), inputs.companies(spark, root), k)
+    return customers.top_customers_by_revenue(inputs.deals(spark, root, only=WON), inputs.companies(spark, root), k)
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return customers.new_customers_by_month(inputs.deals(spark, root), inputs.companies(spark, root))
+    return customers.new_customers_by_month(inputs.deals(spark, root, only=WON), inputs.companies(spark, root))
 
 
 def contact_lifecycle_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -188,11 +190,11 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_event_names(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unknown_event_names(inputs.events(spark, root))
+    return quality.unknown_event_names(inputs.raw(spark, root, "backend_events"))
 
 
 def non_eur_deals(spark: SparkSession, root: str) -> DataFrame:
-    return quality.non_eur_deals(inputs.deals(spark, root))
+    return quality.non_eur_deals(inputs.deals(spark, root, only="currency <> 'EUR'"))
 
 
 def org_company_key_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -212,9 +214,9 @@ def events_quarantine(spark: SparkSession, root: str) -> DataFrame:
     table; valid rows are staged (one per event id) into the staged event
     table. Both writes replace earlier runs in full.
     """
-    checked = quality.validate_events(inputs.raw(spark, root, "backend_events"))
-    bad = checked.where(F.col("reason").isNotNull()).select("event_id", "received_at", "reason")
-    good = clean_events(checked.where(F.col("reason").isNull()).drop("reason"))
+    events = inputs.raw(spark, root, "backend_events")
+    bad = quality.rejected_events(events)
+    good = clean_events(events.where(quality.event_rejection_reason().isNull()))
     publish_table(good, table_location(spark, root, "staged", "events"))
     return publish_table(bad, table_location(spark, root, "quarantine", "events"))
 
@@ -262,7 +264,7 @@ def events_with_cohort(spark: SparkSession, root: str, horizon: int | None = Non
 
 def org_cohort_retention(spark: SparkSession, root: str,
                          as_of: dt.date | str | None = None) -> DataFrame:
-    orgs = inputs.timed(spark, root).where(F.col("organization_id").isNotNull())
+    orgs = inputs.event_times(spark, root, "organization_id").where(F.col("organization_id").isNotNull())
     return retention.cohort_retention(orgs, 3, as_of, unit="organization_id", label="orgs")
 
 
@@ -279,8 +281,7 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_28d_active_users(spark: SparkSession, root: str) -> DataFrame:
-    users = inputs.timed(spark, root).where(F.col("user_id").isNotNull())
-    return activity.rolling_active_users(users, days=28)
+    return activity.rolling_active_users(inputs.user_events(spark, root), days=28)
 
 
 def org_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -315,11 +316,7 @@ def event_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    months = inputs.user_events(spark, root)
-    timed_months = (inputs.raw(spark, root, "backend_events")
-                    .select(month_start(parse_time("event_timestamp")).alias("month"))
-                    .where(F.col("month").isNotNull()).distinct())
-    return approx.approx_monthly_active_users(months, timed_months)
+    return approx.approx_monthly_active_users(inputs.event_times(spark, root, "user_id"))
 
 
 def approx_distinct_users_by_org(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +324,7 @@ def approx_distinct_users_by_org(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_deal_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_deal_size_quantiles(inputs.deals(spark, root))
+    return approx.approx_deal_size_quantiles(inputs.deals(spark, root, only=WON))
 
 
 def approx_top_organizations(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -17,7 +17,6 @@ state lives off-heap and on disk.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,10 +40,9 @@ def event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(RAW_SCHEMAS["backend_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A pattern that only this name fits lets Spark's own file system tell a folder from a file.
     path = table_path(root, "backend_events")
-    if "://" in path or os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class BatchFolders:

@@ -257,19 +257,22 @@ def test_loads_and_marts_round_trip(spark, data_dir):
 
 
 def test_quarantine_partitions_rows(spark, data_dir):
-    from salescope.operators.quality import validate_events
+    from salescope.operators.quality import event_rejection_reason
+    from salescope.sources import table_location
 
     root = _root(data_dir, "odd")
     bad = reports.events_quarantine(spark, root)
-    checked = validate_events(inputs.raw(spark, root, "backend_events"))
-    valid = checked.where("reason IS NULL").count()
-    assert bad.count() + valid == checked.count()
+    raw = inputs.raw(spark, root, "backend_events").withColumn("reason", event_rejection_reason())
+    key = ["event_id", "received_at"]
+    rejected = raw.where("reason IS NOT NULL").select(*key).distinct()
+    assert bad.count() == rejected.count() == bad.join(rejected, key, "left_semi").count()
+    # Rows that share a key with a rejected one but are valid themselves are staged.
+    staged = spark.read.parquet(table_location(spark, root, "staged", "events"))
+    assert staged.count() == raw.where("reason IS NULL").select("event_id").distinct().count()
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"bad_time", "no_user", "bad_name"}
     streamed = streams.stream_ingest_events(spark, root)
     # Every streamed event comes from a raw row that passes validation on its own.
-    from salescope.operators.quality import event_rejection_reason
-
     valid_rows = (inputs.raw(spark, root, "backend_events").where(event_rejection_reason().isNull())
                   .select("event_id", "received_at"))
     assert streamed.join(valid_rows, ["event_id", "received_at"], "left_anti").count() == 0

@@ -131,3 +131,53 @@ def test_contact_lifecycle_mix_folds_case_and_groups_companies(spark):
         (None, "unknown"): (1, 0),
         ("lead", "unknown"): (1, 1),
     }
+
+
+def test_histogram_keeps_amounts_below_an_edge_in_their_bin(spark):
+    from salescope.operators.revenue import deal_size_histogram
+
+    amounts = ["0", "29999999", "30000000", "99999999", "100000000"]
+    deals = spark.createDataFrame([(a,) for a in amounts], "a string").selectExpr(
+        "true AS is_closed_won", "true AS is_closed", "cast(a AS decimal(38,9)) AS amount")
+    assert {r.bin: r.deals for r in deal_size_histogram(deals).collect()} == {1: 1, 3: 1, 4: 1, 10: 2}
+
+
+def test_time_text_with_a_trailing_new_line_is_null(spark):
+    from salescope.functions import parse_time
+
+    rows = spark.createDataFrame([("2024-01-01 00:00:00\n",), ("2024-01-01 00:00:00",)], "t string")
+    assert [r.x is None for r in rows.select(parse_time("t").alias("x")).collect()] == [True, False]
+
+
+def test_forecast_counts_months_without_revenue_as_history(spark):
+    import datetime as dt
+
+    from salescope.operators.models import won_revenue_forecast
+
+    rows = [("won", dt.date(2024, 1, 1), 100), ("won", dt.date(2024, 2, 1), None), ("won", dt.date(2024, 4, 1), 100)]
+    enriched = spark.createDataFrame(rows, "outcome string, close_month date, amount int")
+    out = {r.month.month: (r.won_revenue, r.is_forecast) for r in won_revenue_forecast(enriched, horizon=1).collect()}
+    assert out == {1: (100.0, False), 2: (0.0, False), 3: (0.0, False), 4: (100.0, False), 5: (None, True)}
+
+
+def test_long_chain_is_one_cluster(spark):
+    from pyspark.sql import functions as F
+
+    from salescope.operators.clusters import connected_components
+
+    chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert {(r.label, r["count"]) for r in connected_components(spark.range(302), chain).groupBy(
+        "label").count().collect()} == {(0, 301), (301, 1)}
+
+
+def test_stream_reads_a_folder_by_any_path(spark, tmp_path):
+    import os
+
+    from salescope.streaming.events import event_stream, run_until_caught_up
+    from tests.fixtures import write_tables
+
+    root, counts = write_tables(spark), []
+    for number, path in enumerate((root, f"file:{root}", f"file://{root}")):
+        run_until_caught_up(event_stream(spark, path), os.path.join(tmp_path, str(number)),
+                            lambda batch, _: counts.append(batch.count()))
+    assert counts == [13, 13, 13]
