@@ -15,6 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: The largest filter has 32 MB.
+MOST_WORDS = 1 << 22
+
+
+def words_for(keys: int) -> int:
+    """Words for a filter that lets about one stranger in 300 pass, or the most there may be."""
+    return min(MOST_WORDS, 1 << max(10, (keys // 4).bit_length()))
+
+
 def _word(key_hash: Column, words: int) -> Column:
     return F.pmod(key_hash, F.lit(words)).cast("int")
 

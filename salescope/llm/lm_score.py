@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm import bloom
 from salescope.llm.arrays import hash_words, mix, text_chunks
 
 #: Words in the vocabulary; all others count as one unknown word.
@@ -169,6 +170,15 @@ def score_texts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score all documents against those that are labelled as good."""
+    """Score all documents against those that are labelled as good.
+
+    A Bloom filter of the labels picks the documents that are joined to them; the texts of all others stay where
+    they are.
+    """
+    docs = docs.select("doc_id", "text")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    return score_texts(docs.select("doc_id", "text").join(good, "doc_id", "left"), learn_vocabulary(docs))
+    key, words = F.xxhash64("doc_id"), bloom.words_for(good.count())
+    listed = bloom.might_contain(bloom.build(good, key, words), key, words)
+    marked = docs.where(listed).join(good, "doc_id", "left").unionByName(
+        docs.where(~listed).withColumn("is_target", F.lit(False)))
+    return score_texts(marked, learn_vocabulary(docs))

@@ -41,8 +41,6 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 20
 #: Unwanted partners that a set would meet by an empty segment, for the choice of a cut.
 CROWD = 10_000
-#: 64-bit words of the filter of clustered sets per set, and at most (32 MB).
-FILTER_WORDS_MOST = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -260,7 +258,7 @@ def _components(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     blocks = clusters.groupBy("label").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     clusters = clusters.select("set_key", "label").join(blocks, "label").checkpoint()
-    words = min(FILTER_WORDS_MOST, 1 << max(10, (clusters.count() // 4).bit_length()))
+    words = bloom.words_for(clusters.count())
     key = F.xxhash64("set_key")
     members = texts.select("text").mapInArrow(_set_rows, "set_key bigint, shingles binary").where(
         bloom.might_contain(bloom.build(clusters, key, words), key, words)).join(clusters, "set_key")
