@@ -173,12 +173,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents against those that are labelled as good.
 
     A Bloom filter of the labels picks the documents that are joined to them; the texts of all others stay where
-    they are.
+    they are. The join is the same for any number of labels.
     """
     docs = docs.select("doc_id", "text")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
     key, words = F.xxhash64("doc_id"), bloom.words_for(good.count())
     listed = bloom.might_contain(bloom.build(good, key, words), key, words)
-    marked = docs.where(listed).join(good, "doc_id", "left").unionByName(
+    marked = docs.where(listed).join(good.hint("merge"), "doc_id", "left").unionByName(
         docs.where(~listed).withColumn("is_target", F.lit(False)))
     return score_texts(marked, learn_vocabulary(docs))
