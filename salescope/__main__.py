@@ -16,14 +16,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from salescope.plans import marts, reports
+from salescope.plans import insights, marts, reports
 from salescope.streaming import events as streams
 
 
 def jobs() -> dict:
     """Every public job taking ``(spark, root)``, by name."""
     found = {}
-    for module in (marts, reports, streams):
+    for module in (marts, reports, insights, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             returns = inspect.signature(fn).return_annotation
