@@ -6,7 +6,8 @@
     python -m salescope <job> <input folder> [--output <folder>] [--show N]
 
 Without ``--output`` the first rows are printed; with it the result is stored
-as Parquet, replacing any earlier copy.
+as Parquet, replacing any earlier copy. A run whose data tests fail, or that
+withholds a mart, ends with an error after its report.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
         df.write.mode("overwrite").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
+    for verdict in {"passed", "released"} & set(df.columns):
+        if not df.where(~df[verdict]).isEmpty():
+            raise SystemExit(f"{args.job}: not everything {verdict}")
 
 
 if __name__ == "__main__":

@@ -1,8 +1,8 @@
 """Jobs that load, stage, enrich and publish: the raw copies, staged views and the five marts.
 
 Stored tables go under the warehouse for the input folder (see
-``salescope.sources.sinks``); each write replaces its table whole, so a run
-that stops part way and is started again ends with the same tables.
+``salescope.sources.sinks``) and can be read by name. A name moves to its new
+copy once that is complete, so a run that stops part way changes nothing.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ from salescope.operators.staging import (
 from salescope.operators.trends import win_rate_trend
 from salescope.plans import inputs
 from salescope.sources import (
-    RAW_SCHEMAS,
     RAW_TABLES,
-    publish_table,
+    publish_names,
     publish_view,
-    read_parquet_source,
     table_location,
 )
 
@@ -49,19 +47,40 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _load_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Copies of the four inputs, readable as ``raw_<name>``; no name changes before all four are complete."""
+    sources = {f"raw_{name}": inputs.read_raw_checked(spark, root, name) for name in RAW_TABLES}
+    copies = publish_names(sources, table_location(spark, root, "raw"))
+    return {name: copies[f"raw_{name}"] for name in RAW_TABLES}
+
+
 def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the four raw inputs, schema-checked, into the raw namespace; report row counts.
+    """Copy the four raw inputs, schema-checked, into tables named ``raw_<name>``; report row counts.
+
+    A file that does not fit its declared schema fails the run and leaves all earlier tables as they were.
+    """
+    return _union([
+        copy.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
+        .select(F.lit(name).alias("table_name"), "rows_loaded")
+        for name, copy in _load_raw(spark, root).items()
+    ])
+
+
+def import_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw tables like ``load_raw_sources`` and profile every column: rows, filled and distinct values.
 
-    Each input is validated against its declared schema before anything is
-    written; each copy replaces the previous one in full.
+    Meant for CSV exports, where a damaged file shows as columns that are emptier or more uniform than before.
     """
-    counts = []
-    sources = {name: inputs.read_raw_checked(spark, root, name) for name in RAW_TABLES}
-    for name, src in sources.items():
-        stored = publish_table(src, table_location(spark, root, "raw", name))
-        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
-                      .select(F.lit(name).alias("table_name"), "rows_loaded"))
-    return _union(counts)
+    def profile(name: str, copy: DataFrame) -> DataFrame:
+        counts = copy.agg(F.count(F.lit(1)).alias("row_count"), *[
+            f(c).alias(f"{c}_{kind}") for c in copy.columns
+            for kind, f in (("filled", F.count), ("distinct", F.count_distinct))])
+        return counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_filled").alias("filled"),
+                     F.col(f"{c}_distinct").alias("distinct_values")) for c in copy.columns])))
+
+    profiles = _union([profile(name, copy) for name, copy in _load_raw(spark, root).items()])
+    return profiles.select("table_name", "column_name", "row_count", "filled", "distinct_values")
 
 
 def stage_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +106,7 @@ def enrich_deals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    return publish_table(df, table_location(spark, root, "marts", name))
+    return publish_names({name: df}, table_location(spark, root, "marts"))[name]
 
 
 def total_customers_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +141,7 @@ def build_all_marts(spark: SparkSession, root: str,
     Enriched deals feed two marts and are persisted for the duration of the
     run only.
     """
-    load_raw_sources(spark, root).collect()
-    raw = {n: read_parquet_source(spark, table_location(spark, root, "raw", n), RAW_SCHEMAS[n], False)
-           for n in RAW_TABLES}
+    raw = _load_raw(spark, root)
     deals = publish_view(clean_deals(raw["deals"]), "staged_deals")
     companies = publish_view(clean_companies(raw["companies"]), "staged_companies")
     publish_view(clean_contacts(raw["contacts"]), "staged_contacts")
@@ -139,7 +156,7 @@ def build_all_marts(spark: SparkSession, root: str,
             "funnel_conversion_mart": funnel_conversion(enriched),
             "win_rate_trend_mart": win_rate_trend(enriched),
         }
-        stored = {name: _store(spark, root, name, df) for name, df in marts.items()}
+        stored = publish_names(marts, table_location(spark, root, "marts"))
     finally:
         enriched.unpersist()
     return _union([
@@ -175,3 +192,34 @@ def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
         lines = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name}: {r.failures}" for r in failed)
         raise AssertionError(f"data tests failed: {lines}")
     return report
+
+
+#: Tables whose data tests a mart must pass beside its own.
+MART_SOURCES = {
+    "total_customers_mart": ("staged_deals", "staged_companies"),
+    "acv_mart": ("staged_deals",),
+    "cohort_retention_mart": ("staged_events",),
+    "funnel_conversion_mart": ("enriched_deals", "staged_deals"),
+    "win_rate_trend_mart": ("enriched_deals", "staged_deals"),
+}
+
+
+def gated_mart_release(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Rebuild the five marts and release those whose data passed the declared tests.
+
+    A withheld mart keeps the content of its last release. The command line ends with an error if one is withheld.
+    """
+    tables = data_test_tables(spark, root)
+    failed = {r.table_name: r.failed for r in quality_report(tables, DECLARED_CHECKS).groupBy("table_name").agg(
+        F.count_if(~F.col("passed")).alias("failed")).collect()}
+    marts = {
+        "total_customers_mart": tables["total_customers_mart"],
+        "acv_mart": tables["acv_mart"],
+        "cohort_retention_mart": cohort_retention(inputs.user_events(spark, root), horizon=3, as_of=as_of),
+        "funnel_conversion_mart": funnel_conversion(tables["enriched_deals"]),
+        "win_rate_trend_mart": win_rate_trend(tables["enriched_deals"]),
+    }
+    faults = {name: sum(failed.get(t, 0) for t in (name, *MART_SOURCES[name])) for name in MART_NAMES}
+    publish_names({name: marts[name] for name in MART_NAMES if not faults[name]}, table_location(spark, root, "marts"))
+    return spark.createDataFrame([(name, n, n == 0) for name, n in faults.items()],
+                                 "mart_name string, failed_tests bigint, released boolean")

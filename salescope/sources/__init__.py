@@ -1,6 +1,13 @@
 """Raw input schemas, readers and table sinks."""
 
-from salescope.sources.sinks import publish_table, publish_view, shared_dir, table_location, warehouse
+from salescope.sources.sinks import (
+    publish_names,
+    publish_table,
+    publish_view,
+    shared_dir,
+    table_location,
+    warehouse,
+)
 from salescope.sources.tables import (
     RAW_SCHEMAS,
     RAW_TABLES,
@@ -15,6 +22,7 @@ __all__ = [
     "RAW_SCHEMAS",
     "RAW_TABLES",
     "check_schema",
+    "publish_names",
     "publish_table",
     "publish_view",
     "read_csv_source",

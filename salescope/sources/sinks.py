@@ -65,6 +65,21 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_names(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store every table in a new folder below ``folder``, then let each name read its new copy.
+
+    No name changes before all copies are complete, so a failed run leaves the earlier tables readable, and
+    readers never meet a missing or half-written one. Names are views in the session's catalog and outlive
+    the session if the catalog does. Earlier copies are kept; delete old ones when no reader needs them.
+    """
+    copies = {name: f"{folder}/{name}/{uuid.uuid4().hex}" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(copies[name])
+    for name, df in tables.items():
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{copies[name]}`")
+    return {name: df.sparkSession.read.schema(df.schema).parquet(copies[name]) for name, df in tables.items()}
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to a fresh folder among the checkpoints and read back.
 

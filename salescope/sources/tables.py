@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -102,17 +103,29 @@ def read_parquet_source(spark: SparkSession, path: str, schema: T.StructType,
 def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV export with a declared schema; an empty field is NULL.
 
-    Rows that do not fit the schema fail the read instead of being dropped.
+    Rows that do not fit the schema fail the read instead of being dropped. Quoted text may hold commas,
+    doubled quotes and line breaks; a file is therefore read by one task, so large exports should come as a
+    folder of files.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 
 
 def read_raw(spark: SparkSession, root: str, name: str, validate: bool = False) -> DataFrame:
-    """One raw input table from the folder ``root`` with its declared schema."""
-    return read_parquet_source(spark, table_path(root, name), RAW_SCHEMAS[name], validate)
+    """One raw input table from the folder ``root`` with its declared schema.
+
+    Without ``<name>.parquet`` the CSV export ``<name>.csv`` is read.
+    """
+    try:
+        return read_parquet_source(spark, table_path(root, name), RAW_SCHEMAS[name], validate)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv_source(spark, os.path.join(root, f"{name}.csv"), RAW_SCHEMAS[name])
