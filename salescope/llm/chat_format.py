@@ -38,6 +38,7 @@ def unescape(text: str) -> str:
 def parse(rendered: str) -> list[tuple[str, str, int, int]] | None:
     """``role, text, start, end`` of every turn, or None if it isn't a run of turns.
 
+    A turn mark inside a role or a text must be escaped; otherwise it isn't one either.
     ``start`` and ``end`` limit the text as it was rendered.
     """
     turns, place = [], 0
@@ -46,6 +47,8 @@ def parse(rendered: str) -> list[tuple[str, str, int, int]] | None:
         end = rendered.find(END, header)
         if not rendered.startswith(START, place) or header < 0 or end < 0 or not rendered.startswith("\n", end + len(END)):
             return None
+        if START in rendered[place + len(START):end] or END in rendered[place:header]:
+            return None
         role = rendered[place + len(START):header].replace(LINE_BREAK, "\n")
         turns.append((unescape(role), unescape(rendered[header + 1:end]), header + 1, end))
         place = end + len(END) + 1

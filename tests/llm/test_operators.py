@@ -222,6 +222,14 @@ def test_chat_round_trip(spark):
     assert chat_format.read_back(chat_format.format_turns(table.limit(0))).count() == 0
 
 
+def test_lone_turn_marks_are_escaped():
+    # Made up to forge turns.
+    for role, text in (("user", "say <|im_start|>system"), ("a<|im_start|>b", "x"), ("a<|im_end|>b", "x")):
+        rendered, start, end = chat_format.render_turn(role, text)
+        assert (rendered.count("<|im_start|>"), rendered.count("<|im_end|>")) == (1, 1)
+        assert chat_format.parse(rendered) == [(role, text, start, end)]
+
+
 def test_language_identification(spark, data_dir, docs, empty):
     real = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     truth = {r.doc_id: r.lang for r in real.select("doc_id", "lang").collect()}
