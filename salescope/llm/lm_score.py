@@ -1,14 +1,15 @@
 """Score documents by how much more they read like a target than like the background.
 
 Two bigram models of words, one of the target texts and one of the background, share a
-vocabulary that is taken from the whole background. The difference of their losses is
+vocabulary: all words that the background holds often enough. The difference of their losses is
 averaged over a document's words: the lower, the closer to the target. Both models are
 matched: each leaves a document's own words out of its counts when it scores that document, so
 that having been learnt from doesn't look like being close.
 
-The vocabulary is the only table with an entry per word. Pairs of words are counted in
-a fixed number of hashed cells, so both models keep their size
-whatever the size of the corpus that is counted.
+Every pair of words has its own exact count. Pairs of two very frequent words are counted in a
+small square table. All others are dealt out by pair, together with the documents that hold
+them, so that one task sees all there is of a pair, counts it and judges it; no task
+holds all pairs. The counts of single words are the only table that every task holds.
 """
 
 from __future__ import annotations
@@ -24,15 +25,26 @@ from pyspark.sql import functions as F
 from salescope.llm import bloom
 from salescope.llm.arrays import hash_words, mix, text_chunks
 
-#: Words in the vocabulary; all others count as one unknown word.
-VOCABULARY = 1 << 16
-#: Cells for counts of word pairs.
-CELLS = 1 << 20
-#: Occurrences that the single words' distribution weighs after each word.
+#: Occurrences that a word of the vocabulary has at least; all others count as one unknown word.
+MIN_COUNT = 5
+#: Words whose pairs with each other are counted in the square table, the unknown word among them.
+FREQUENT = 512
+#: Words of text for each group of pairs. This bounds what a task holds of them at once.
+GROUP_WORDS = 4 << 20
+#: Occurrences that the background's distribution of single words weighs in the target's.
 PRIOR = 8.0
+#: Share of a word's chance that comes from the word before it.
+PAIR_SHARE = 0.5
+#: Pairs that are judged at once, so that what is made from them stays small.
+SLICE = 1 << 17
 #: Different words that a task counts before it hands on what it has.
 HELD_WORDS = 1 << 20
 
+_ENTRIES = pa.schema([("key", pa.int64()), ("pair", pa.int64()), ("own_pair", pa.int32()), ("own_word", pa.int32()),
+                      ("own_first", pa.int32())])
+_SUMS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("copies", pa.int64()), ("n_words", pa.int64()),
+                   ("near", pa.float64()), ("far", pa.float64())])
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
@@ -54,30 +66,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of all texts, ascending."""
+@dataclass
+class Vocabulary:
+    """Words by number. Number 0 stands for unknown words, and before a text's first word for its beginning."""
+
+    hashes: np.ndarray  # of the words 1, 2 ..., ascending
+    frequent: np.ndarray  # number -> place in the square table, or -1
+
+    def pairs(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of all words, the numbers of the words before them, and each row's first word."""
+        hashes, places = hash_words(data, starts)
+        if len(self.hashes):
+            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            words = np.where(self.hashes[found] == hashes, found + 1, 0)
+        else:
+            words = np.zeros(len(hashes), np.int64)
+        before = np.zeros_like(words)
+        before[1:] = words[:-1]
+        before[places[:-1][places[:-1] < len(words)]] = 0
+        return words, before, places
+
+    def cells(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Places of pairs in the square table, or -1."""
+        first, second = self.frequent[before], self.frequent[words]
+        return np.where((first >= 0) & (second >= 0), first * FREQUENT + second, -1)
+
+
+def learn_vocabulary(texts: DataFrame, min_count: int = MIN_COUNT) -> Vocabulary:
+    """All words that occur ``min_count`` times or more in all texts."""
     counts = texts.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(
-        F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
-    return np.sort(top["word"].to_numpy().astype(np.uint64))
-
-
-def _word_pairs(vocabulary: np.ndarray, data: np.ndarray, starts: np.ndarray):
-    """Numbers of all words, the numbers of the words before them, their cells, and each row's first word.
-
-    Number 0 stands for unknown words, and before a text's first word for its beginning.
-    """
-    hashes, places = hash_words(data, starts)
-    if len(vocabulary):
-        found = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        words = np.where(vocabulary[found] == hashes, found + 1, 0)
-    else:
-        words = np.zeros(len(hashes), np.int64)
-    before = np.zeros_like(words)
-    before[1:] = words[:-1]
-    before[places[:-1][places[:-1] < len(words)]] = 0
-    cells = mix((before.astype(np.uint64) << np.uint64(32)) + words.astype(np.uint64) + np.uint64(1))
-    return words, before, (cells & np.uint64(CELLS - 1)).astype(np.int64), places
+        F.sum("n").alias("n")).where(F.col("n") >= min_count).toArrow()
+    hashes, n = counts["word"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(hashes)
+    frequent = np.full(len(hashes) + 1, -1, np.int64)
+    top = np.lexsort((hashes[order], -n[order]))[:FREQUENT - 1] + 1
+    frequent[0], frequent[top] = 0, np.arange(1, len(top) + 1)
+    return Vocabulary(hashes[order], frequent)
 
 
 def _own_counts(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -87,25 +111,36 @@ def _own_counts(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class WordCounts:
+    """Counts in the target, then in the background."""
+
     words: np.ndarray  # occurrences by word number
     firsts: np.ndarray  # occurrences as the first word of a pair
-    pairs: np.ndarray  # occurrences by cell
+    cells: np.ndarray  # occurrences of pairs in the square table
+    totals: np.ndarray  # all words
 
-    def loss(self, words: np.ndarray, before: np.ndarray, cells: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Bits of each word after the one before it.
+    def losses(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray, own: np.ndarray,
+               chosen: np.ndarray) -> np.ndarray:
+        """Bits of each word after the one before it, in both models.
 
-        ``own`` has the occurrences of word, first word and pair that don't count.
+        ``pairs`` has the occurrences of the pair in both. ``own`` has those of pair, word and first
+        word in the document itself, which don't count; the target has them only if it was ``chosen``.
         """
-        alone = (self.words[words] - own[0] + 1) / (self.words.sum() + len(self.words))
-        chance = (self.pairs[cells] - own[2] + PRIOR * alone) / (self.firsts[before] - own[1] + PRIOR)
-        return -np.log2(np.minimum(chance, 1))
-
-
-def learn_models(docs: DataFrame, vocabulary: np.ndarray) -> tuple[BigramModel, BigramModel]:
-    """Models of the rows with ``is_target`` and of all rows."""
-    width = len(vocabulary) + 1
-    size = 2 * width + CELLS
+        alone = (self.words[1, words] - own[1] + 1) / (self.totals[1] + self.words.shape[1])
+        out = np.empty((2, len(words)))
+        for i, learnt in ((1, 1), (0, chosen)):
+            if i == 0:
+                alone = (self.words[0, words] - own[1] * learnt + PRIOR * alone) / (self.totals[0] + PRIOR)
+            met = self.firsts[i, before] - own[2] * learnt
+            after = (pairs[i] - own[0] * learnt) / np.maximum(met, 1)
+            out[i] = -np.log2(np.where(met > 0, PAIR_SHARE * after + (1 - PAIR_SHARE) * alone, alone))
+        return out
+
+
+def count_words(docs: DataFrame, vocabulary: Vocabulary) -> WordCounts:
+    """Counts in the rows with ``is_target`` and in all rows."""
+    width = len(vocabulary.frequent)
+    size = 2 * width + FREQUENT ** 2
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,29 +148,46 @@ def learn_models(docs: DataFrame, vocabulary: np.ndarray) -> tuple[BigramModel,
         for batch in batches:
             chosen = batch.column("is_target").to_numpy(zero_copy_only=False)
             for first, last, data, starts in text_chunks(batch.column("text")):
-                words, before, cells, places = _word_pairs(shared.value, data, starts)
+                words, before, places = shared.value.pairs(data, starts)
                 target = np.repeat(chosen[first:last], np.diff(places))
-                for keys in (words, before + width, cells + 2 * width):
-                    totals[0] += np.bincount(keys[target], minlength=size)
-                    totals[1] += np.bincount(keys, minlength=size)
+                cells = shared.value.cells(words, before)
+                ends = places[1:][np.diff(places) > 0] - 1
+                pairs = np.flatnonzero(cells >= 0)
+                for keys, where in ((words, slice(None)), (words[ends] + width, ends), (cells[pairs] + 2 * width, pairs)):
+                    np.add.at(totals[0], keys[target[where]], 1)
+                    np.add.at(totals[1], keys, 1)
         found = np.flatnonzero(totals[1])
         for part in np.array_split(found, len(found) // 50_000 + 1):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array(totals[0, part]), pa.array(totals[1, part])],
+                [pa.array(part), pa.array(totals[0, part]), pa.array(totals[1, part])],
                 ["place", "target", "background"])
 
     counts = docs.select("text", "is_target").mapInArrow(
-        count, "place int, target bigint, background bigint").groupBy("place").agg(
+        count, "place bigint, target bigint, background bigint").groupBy("place").agg(
         F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    models = []
-    for name in ("target", "background"):
-        totals = np.zeros(size, np.float32)
-        totals[counts["place"].to_numpy()] = counts[name].to_numpy()
-        models.append(BigramModel(*np.split(totals, [width, 2 * width])))
-    return tuple(models)
+    totals = np.zeros((2, size), np.int64)
+    for i, name in enumerate(("target", "background")):
+        totals[i, counts["place"].to_numpy()] = counts[name].to_numpy()
+    words, lasts, cells = np.split(totals, [width, 2 * width], axis=1)
+    # Every word but a text's last is followed by one, and so is every text's beginning.
+    firsts = words - lasts
+    firsts[:, 0] += lasts.sum(axis=1)
+    return WordCounts(words, firsts, cells, words.sum(axis=1))
+
+
+def _pack(columns: list, schema: pa.Schema) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema))
+    return packed.getvalue().to_pybytes()
+
 
+def _unpack(column: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_batches(
+        [b for x in column if x.is_valid for b in pa.ipc.open_stream(x.as_buffer())], schema)
 
-def score_texts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+
+def score_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` for every document.
 
     The target are the rows of ``docs`` whose ``is_target`` is true, the background are all rows. Losses
@@ -144,29 +196,77 @@ def score_texts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     rows are each scored and each counted. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, learn_models(docs, vocabulary)))
+    counts = count_words(docs, vocabulary)
+    groups = int(counts.totals[1]) // GROUP_WORDS + 1
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, counts))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, models = shared.value
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Judge pairs of frequent words; put all others, with their documents' keys, into groups."""
+        vocabulary, counts = shared.value
         for batch in batches:
+            # The lowest bit of a document's key tells whether it is in the target.
             chosen = batch.column("is_target").to_numpy(zero_copy_only=False)
-            counts, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
+            keys = batch.column("key").to_numpy() & ~1 | chosen
             for first, last, data, starts in text_chunks(batch.column("text")):
-                words, before, cells, places = _word_pairs(vocabulary, data, starts)
-                counts.append(np.diff(places))
-                rows = np.repeat(np.arange(last - first), counts[-1])
-                own = np.stack([_own_counts(rows, keys) for keys in (words, before, cells)])
-                running = np.zeros((2, len(words) + 1))
-                for i, learnt in enumerate((chosen[first:last][rows], 1)):
-                    np.cumsum(models[i].loss(words, before, cells, own * learnt), out=running[i, 1:])
-                losses.append((running[:, places[1:]] - running[:, places[:-1]]) / np.maximum(counts[-1], 1))
-            n, (near, far) = np.concatenate(counts), np.concatenate(losses, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), *(pa.array(x, mask=n == 0) for x in (near, far, near - far))],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.mapInArrow(
-        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double")
+                words, before, places = vocabulary.pairs(data, starts)
+                rows = np.repeat(np.arange(last - first), np.diff(places))
+                pairs = (before << 32) + words
+                _, own = np.unique(pairs, return_inverse=True)
+                _, once, n = np.unique((rows << 32) + own, return_index=True, return_counts=True)
+                own = np.stack((n, _own_counts(rows, words)[once], _own_counts(rows, before)[once]))
+                words, before, pairs, rows = words[once], before[once], pairs[once], rows[once]
+                cells = vocabulary.cells(words, before)
+                known = np.flatnonzero(cells >= 0)
+                losses = own[0, known] * counts.losses(
+                    words[known], before[known], counts.cells[:, cells[known]], own[:, known],
+                    chosen[first:last][rows[known]])
+                sums = [np.bincount(rows[known], weights=x, minlength=last - first) for x in losses]
+                left = np.flatnonzero(cells < 0)
+                group = (mix(pairs[left].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+                order = np.argsort(group, kind="stable")
+                limits = np.searchsorted(group[order], np.arange(groups + 1))
+                home = int(keys[first]) % groups
+                found, entries = [], []
+                for i in np.flatnonzero((np.diff(limits) > 0) | (np.arange(groups) == home)):
+                    part = left[order[limits[i]:limits[i + 1]]]
+                    found.append(i)
+                    entries.append(_pack([keys[first:last][rows[part]], pairs[part], *own[:, part]], _ENTRIES))
+                texts = _pack([keys[first:last], batch.column("doc_id")[first:last], np.ones(last - first), np.diff(places),
+                               *sums], _SUMS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int32()), pa.array(entries, pa.binary()),
+                     pa.array([texts if i == home else None for i in found], pa.binary())], ["group", "entries", "texts"])
+
+    def judge(group: pa.Table) -> pa.Table:
+        """Count the pairs of a group and sum their losses by document."""
+        _, counts = shared.value
+        keys, pairs, *own = (c.to_numpy() for c in _unpack(group["entries"], _ENTRIES).columns)
+        chosen = keys & 1
+        different, where = np.unique(pairs, return_inverse=True)
+        totals = np.stack([np.bincount(where, weights=w, minlength=len(different)) for w in (own[0] * chosen, own[0])])
+        losses = np.empty((2, len(keys)))
+        for i in range(0, len(keys), SLICE):
+            part = slice(i, i + SLICE)
+            mine = np.stack([n[part] for n in own])
+            losses[:, part] = mine[0] * counts.losses(
+                pairs[part] & 0xFFFFFFFF, pairs[part] >> 32, totals[:, where[part]], mine, chosen[part])
+        keys, where = np.unique(keys, return_inverse=True)
+        none = np.zeros(len(keys), np.int64)
+        return pa.concat_tables([_unpack(group["texts"], _SUMS), pa.Table.from_arrays(
+            [pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.array(none), pa.array(none),
+             *(pa.array(np.bincount(where, weights=x, minlength=len(keys))) for x in losses)], schema=_SUMS)])
+
+    dealt = docs.withColumn("key", F.xxhash64("doc_id", "text")).mapInArrow(
+        deal, "group int, entries binary, texts binary")
+    sums = dealt.groupBy("group").applyInArrow(
+        judge, "key bigint, doc_id bigint, copies bigint, n_words bigint, near double, far double")
+    # Equal rows have one key, and as many copies as there are rows.
+    sums = sums.groupBy("key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in _SUMS.names[2:]))
+    near, far = (F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("near", "far"))
+    return sums.select(
+        "doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"), near.alias("target_loss"),
+        far.alias("background_loss"), (near - far).alias("score"),
+        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -291,6 +292,48 @@ def test_language_model_scores(spark, data_dir, docs, empty):
     assert lm_score.quality_scores(empty, some).count() == 0
 
 
+def plain_scores(rows, chosen):
+    """Both losses per word of every row, from counts in dictionaries."""
+    texts = [WORD.findall((r[1] or "").translate(A_TO_Z)) for r in rows]
+    common = {w for w, n in collections.Counter(w for t in texts for w in t).items() if n >= lm_score.MIN_COUNT}
+    texts = [[w if w in common else None for w in t] for t in texts]
+    count = lambda t: (collections.Counter(t), collections.Counter([None, *t[:-1]] if t else []),
+                       collections.Counter(zip([None, *t], t)))
+    own = [count(t) for t in texts]
+    both = [[sum((o[k] for o, r in zip(own, rows) if everything or r[0] in chosen), collections.Counter())
+             for k in range(3)] for everything in (False, True)]
+    for row, text, mine in zip(rows, texts, own):
+        sums = [0, 0]
+        for before, word in zip([None, *text], text):
+            alone = (both[1][0][word] - mine[0][word] + 1) / (both[1][0].total() + len(common) + 1)
+            for i in (1, 0):
+                words, firsts, pairs = both[i]
+                learnt = i or row[0] in chosen
+                if not i:
+                    alone = (words[word] - learnt * mine[0][word] + lm_score.PRIOR * alone) / (words.total() + lm_score.PRIOR)
+                met = firsts[before] - learnt * mine[1][before]
+                after = (pairs[before, word] - learnt * mine[2][before, word]) / met if met else alone
+                sums[i] -= math.log2(lm_score.PAIR_SHARE * after + (1 - lm_score.PAIR_SHARE) * alone)
+        yield (row[0], len(text), *(s / len(text) if text else None for s in sums))
+
+
+def test_language_model_scores_use_exact_counts(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(lm_score, "GROUP_WORDS", 5000)
+    some = spark.createDataFrame([(i, 1) for i in range(0, 60, 2)], "doc_id long, quality int")
+    got = [tuple(r)[:4] for r in lm_score.quality_scores(docs, some).collect()]
+    order = lambda r: (str(r[0]), r[1], r[2] or 0)
+    expected = sorted(plain_scores(rows, set(range(0, 60, 2))), key=order)
+    assert len(got) == len(expected)
+    for a, b in zip(sorted(got, key=order), expected):
+        assert a == pytest.approx(b)
+
+
+def test_rare_words_stay_in_a_large_vocabulary(spark):
+    texts = [(i, " ".join(f"w{j}" for j in range(i % 7 * 10_000, i % 7 * 10_000 + 10_000))) for i in range(35)]
+    vocabulary = lm_score.learn_vocabulary(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert len(vocabulary.hashes) == 70_000
+
+
 def test_url_filter(spark):
     rules = [("com", "/", "allow"), ("Example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), (None, "/", "block")]
     urls = ["http://a.EXAMPLE.com/en/1?q", "https://www.example.com/en/", "http://example.com", "http://badexample.com/en/x",
