@@ -16,6 +16,7 @@ from salescope.llm import (
     lm_score,
     mixing,
     ngram_join,
+    packing,
     sharding,
 )
 
@@ -62,3 +63,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle."""
     return sharding.shard_report(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 1,024."""
+    return packing.packing_report(_table(spark, root, "documents"))
