@@ -9,8 +9,10 @@ based ``percentile_approx``, which returns values taken from the data.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import month_start, pct
@@ -24,6 +26,9 @@ DISTINCT_RSD = 0.01
 # Relative rank accuracy 1 / QUANTILE_ACCURACY for approximate quantiles.
 QUANTILE_ACCURACY = 10_000
 
+# Theta sketches keep 2**14 users; counts have a standard error below 1%.
+SKETCH_BITS = 14
+
 
 def approx_monthly_active_users(timed: DataFrame) -> DataFrame:
     """Estimated distinct users per month that has any timed event.
@@ -89,7 +94,35 @@ def approx_cohort_retention(user_events: DataFrame, horizon: int = 3,
     )
 
 
+def monthly_action_users(user_events: DataFrame) -> DataFrame:
+    """``month, event_name, users``: a theta sketch of the users who took each action in each month.
+
+    Such sketches can be united and intersected later on, for any months and actions.
+    """
+    return user_events.groupBy(month_start("event_at").alias("month"), "event_name").agg(
+        F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+
+
+def shared_action_users(summaries: DataFrame, actions: Sequence[str]) -> DataFrame:
+    """Per quarter and pair of ``actions``, estimated users who took at least one of them, and both.
+
+    ``actions`` are sorted. A quarter has one small sketch per action, so all its pairs are worked out in one row.
+    """
+    quarters = summaries.groupBy(F.trunc("month", "quarter").alias("quarter"), "event_name").agg(
+        F.theta_union_agg("users", SKETCH_BITS).alias("users")).groupBy("quarter").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_name", "users"))).alias("users"))
+
+    def pair(one: str, other: str) -> Column:
+        a, b = F.try_element_at("users", F.lit(one)), F.try_element_at("users", F.lit(other))
+        either = F.coalesce(F.theta_union(a, b, SKETCH_BITS), a, b)
+        count = lambda users: F.coalesce(F.theta_sketch_estimate(users), F.lit(0)).cast("bigint")
+        return F.struct(F.lit(one).alias("action_a"), F.lit(other).alias("action_b"), count(either).alias("either_est"),
+                        count(F.theta_intersection(a, b)).alias("both_est"))
+
+    return quarters.select("quarter", F.inline(F.array(*[pair(a, b) for a, b in itertools.combinations(actions, 2)])))
+
+
 __all__ = [
     "approx_cohort_retention", "approx_deal_size_quantiles", "approx_distinct_users_by_org",
-    "approx_monthly_active_users", "approx_top_organizations",
+    "approx_monthly_active_users", "approx_top_organizations", "monthly_action_users", "shared_action_users",
 ]

@@ -79,14 +79,17 @@ def cohort_retention(unit_events: DataFrame, horizon: int = 3,
     is applied to cohorts, never to events, so older cohorts keep all of
     their activity.
     """
-    sets = month_sets(unit_events, unit)
+    return complete_cohorts(retention_of_sets(month_sets(unit_events, unit), horizon, label), as_of)
+
+
+def retention_of_sets(sets: DataFrame, horizon: int = 3, label: str = "users") -> DataFrame:
+    """Retention of every cohort from the active ``months`` and ``cohort_month`` of each unit."""
     returning = [
         F.count_if(F.array_contains("months", F.add_months("cohort_month", n))).alias(f"m{n}_returning")
         for n in range(1, horizon + 1)
     ]
     start = f"starting_{label}"
     agg = sets.groupBy("cohort_month").agg(F.count(F.lit(1)).alias(start), *returning)
-    agg = complete_cohorts(agg, as_of)
     return agg.select(
         "cohort_month",
         F.col(start).cast("bigint"),
@@ -96,6 +99,36 @@ def cohort_retention(unit_events: DataFrame, horizon: int = 3,
     )
 
 
+def add_months_seen(users: DataFrame, user_events: DataFrame) -> DataFrame:
+    """``user_id, months, cohort_month`` of all users after more events; only the new events are read."""
+    new = month_sets(user_events).select("user_id", F.col("months").alias("new"))
+    months = F.array_union(*[F.coalesce(c, F.array().cast("array<date>")) for c in ("months", "new")])
+    return users.select("user_id", "months").join(new, "user_id", "full").select("user_id", months.alias("months")).withColumn(
+        "cohort_month", F.array_min("months"))
+
+
+def changed_cohorts(marts: DataFrame) -> DataFrame:
+    """The rows of ``marts``, one mart per ``delivery_month``, whose counts are new or differ from the mart before.
+
+    A cohort that has lost its last user, because earlier events of all its users arrived, gets a row of zeros.
+    """
+    counts = [c for c in marts.columns if c == "starting_users" or c.endswith("_returning")]
+    cohort = Window.partitionBy("cohort_month").orderBy("number")
+    # A mart has one row per month of history, so all of them together are still a small table.
+    rows = marts.select("delivery_month", "cohort_month", F.struct(*counts).alias("now")).withColumn(
+        "number", F.dense_rank().over(Window.orderBy("delivery_month")))
+    months = rows.select((F.col("number") - 1).alias("number"), F.col("delivery_month").alias("next_month")).distinct()
+    before = F.when(F.lag("number").over(cohort) == F.col("number") - 1, F.lag("now").over(cohort))
+    followed = F.coalesce(F.lead("number").over(cohort) == F.col("number") + 1, F.lit(False))
+    none = F.struct(*[F.lit(0).cast("bigint").alias(c) for c in counts])
+    states = F.array(
+        F.when(~F.col("now").eqNullSafe(before), F.struct(F.col("delivery_month").alias("month"), F.col("now").alias("counts"))),
+        F.when(~followed & F.col("next_month").isNotNull(), F.struct(F.col("next_month").alias("month"), none.alias("counts"))))
+    found = rows.join(months, "number", "left").withColumn("states", states)
+    return found.select("cohort_month", F.explode("states").alias("state")).where(
+        "state is not null").select(F.col("state.month").alias("delivery_month"), "cohort_month", "state.counts.*")
+
+
 def retention_curve(user_events: DataFrame, horizon: int = 12,
                     as_of: dt.date | str | None = None) -> DataFrame:
     """Long-form retention: users and rate for every cohort and month offset.

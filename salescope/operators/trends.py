@@ -6,7 +6,7 @@ Monthly rows are aggregated first; windows then run over those few rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import month_start, pct
@@ -74,3 +74,35 @@ def monthly_outcome_matrix(deals: DataFrame) -> DataFrame:
         F.col("total").cast("bigint"),
         pct(F.col("won"), F.col("total"), 1, half_even=True).alias("win_rate"),
     )
+
+
+def win_rate_breaks(enriched: DataFrame, companies: DataFrame) -> DataFrame:
+    """The month that best splits closed deals into a before and an after, overall and per industry.
+
+    The evidence for a month is how much likelier two win rates make the outcomes than a single one. Deals are counted
+    per company and month before they meet the companies; running totals over those counts judge every month at once.
+    """
+    per_company = enriched.where(F.col("is_closed") & F.col("close_date").isNotNull()).groupBy("company_id", "close_month").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if(F.col("outcome") == "won").alias("won"))
+    by_industry = per_company.join(companies.select("company_id", "industry"), "company_id", "left")
+    scopes = F.array(F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("industry")),
+                     F.struct(F.lit("industry").alias("scope"), "industry"))
+    counts = by_industry.select("close_month", "deals", "won", F.inline(scopes)).groupBy("scope", "industry", "close_month").agg(
+        F.sum("deals").alias("deals"), F.sum("won").alias("won"))
+    group = Window.partitionBy("scope", "industry")
+    earlier = group.orderBy("close_month").rowsBetween(Window.unboundedPreceding, -1)
+
+    def likelihood(n: Column, won: Column) -> Column:
+        term = lambda k: F.when(k > 0, k * F.ln(k / n)).otherwise(0.0)
+        return term(won) + term(n - won)
+
+    sides = counts.select("scope", "industry", "close_month", *[
+        F.sum(c).over(w).alias(f"{c}_{side}") for c in ("deals", "won") for side, w in (("before", earlier), ("all", group))])
+    sides = sides.where("deals_before is not null").withColumns(
+        {f"{c}_after": F.col(f"{c}_all") - F.col(f"{c}_before") for c in ("deals", "won")})
+    before, after, whole = (likelihood(F.col(f"deals_{s}"), F.col(f"won_{s}")) for s in ("before", "after", "all"))
+    judged = sides.withColumn("evidence", before + after - whole)
+    best = judged.withColumn("best", F.max("evidence").over(group)).where(F.col("evidence") >= F.col("best") - 1e-9)
+    return best.groupBy("scope", "industry").agg(F.min_by(F.struct("*"), "close_month").alias("b")).select(
+        "scope", "industry", F.col("b.close_month").alias("break_month"),
+        *[f"b.{c}" for c in ("deals_before", "won_before", "deals_after", "won_after")], F.round("b.evidence", 6).alias("evidence"))

@@ -105,6 +105,83 @@ c AS (SELECT term, count(DISTINCT event_id) AS searches, count(DISTINCT user_id)
         count(DISTINCT event_id) FILTER (WHERE empty) AS empty_searches FROM s WHERE term <> '' GROUP BY 1)
 SELECT *, {_pct('empty_searches', 'searches', 1)} AS empty_pct FROM c"""
 
+STAGE_FORECAST_BACKTEST_SQL = f"""WITH {SD},
+k AS (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS made FROM ed
+      WHERE created_at IS NOT NULL AND (outcome = 'open' OR close_date IS NOT NULL)),
+m AS (SELECT CAST(unnest(generate_series((SELECT min(made) FROM k), (SELECT max(greatest(made, close_month)) FROM k),
+        INTERVAL 1 MONTH)) AS DATE) AS month),
+p AS (SELECT month, {_STAGE_BY_MONTH} AS stage, count(*) AS open_deals, CAST(sum(amount) AS DOUBLE) AS pipeline_amount,
+        CAST(coalesce(sum(amount) FILTER (WHERE outcome = 'won'), 0) AS DOUBLE) AS won_revenue,
+        CAST(coalesce(sum(amount) FILTER (WHERE outcome = 'open'), 0) AS DOUBLE) AS still_open_amount
+      FROM m JOIN k ON made <= month AND (outcome = 'open' OR close_month > month) GROUP BY 1, 2),
+e AS (SELECT outcome, close_month, 'Unknown' AS stage, close_month AS entered FROM k
+      {" ".join(f"UNION ALL SELECT outcome, close_month, '{label}', date_trunc('month', e_{s}) FROM k" for label, s in STAGE_COLS)}),
+r AS (SELECT p.month, p.stage, count(*) FILTER (WHERE outcome = 'won') / count(*) AS win_rate
+      FROM p JOIN e ON e.stage = p.stage AND e.outcome <> 'open' AND e.close_month <= p.month AND e.entered <= p.month GROUP BY 1, 2)
+SELECT month, stage, open_deals, pipeline_amount, win_rate, pipeline_amount * win_rate AS expected_revenue, won_revenue,
+  still_open_amount FROM p LEFT JOIN r USING (month, stage)"""
+
+WIN_RATE_BREAKS_SQL = f"""WITH {SD},
+d AS (SELECT close_month, industry, CAST(outcome = 'won' AS INT) AS won FROM ed LEFT JOIN companies USING (company_id)
+      WHERE is_closed AND close_date IS NOT NULL),
+g AS (SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS industry, close_month, won FROM d
+      UNION ALL SELECT 'industry', industry, close_month, won FROM d),
+b AS (SELECT DISTINCT scope, industry, close_month AS b FROM g),
+c AS (SELECT b.scope, b.industry, b, count(*) FILTER (WHERE close_month < b) AS n0, coalesce(sum(won) FILTER (WHERE close_month < b), 0) AS w0,
+        count(*) FILTER (WHERE close_month >= b) AS n1, coalesce(sum(won) FILTER (WHERE close_month >= b), 0) AS w1
+      FROM b JOIN g ON g.scope = b.scope AND g.industry IS NOT DISTINCT FROM b.industry GROUP BY ALL),
+e AS (SELECT *, {" + ".join(f"CASE WHEN {k} > 0 THEN {sign} * {k} * ln({k} / {n}) ELSE 0 END" for k, n, sign in (
+    ("w0", "n0", 1), ("(n0 - w0)", "n0", 1), ("w1", "n1", 1), ("(n1 - w1)", "n1", 1),
+    ("(w0 + w1)", "(n0 + n1)", -1), ("(n0 + n1 - w0 - w1)", "(n0 + n1)", -1)))} AS evidence FROM c WHERE n0 > 0),
+t AS (SELECT *, max(evidence) OVER (PARTITION BY scope, industry) AS best FROM e)
+SELECT scope, industry, b AS break_month, n0 AS deals_before, CAST(w0 AS BIGINT) AS won_before, n1 AS deals_after,
+  CAST(w1 AS BIGINT) AS won_after, round(evidence, 6) AS evidence
+FROM t WHERE evidence >= best - 1e-9 QUALIFY row_number() OVER (PARTITION BY scope, industry ORDER BY b) = 1"""
+
+CONTACTS_JOINING_BY_STAGE_SQL = f"""WITH {SD},
+d AS (SELECT * FROM ed WHERE outcome <> 'open' AND company_id IS NOT NULL AND created_at IS NOT NULL AND close_date IS NOT NULL),
+j AS (SELECT DISTINCT deal_id, {"CASE " + " ".join(f"WHEN e_{s} <= joined THEN {i}" for i, (_, s) in reversed(list(enumerate(STAGE_COLS, 1)))) + " END"} AS stage_order
+      FROM d JOIN (SELECT hubspot_company_id AS company_id, {sql_time("create_date")} AS joined FROM contacts) USING (company_id)
+      WHERE joined BETWEEN created_at AND close_date),
+s AS ({" UNION ALL ".join(f"SELECT '{label}' AS stage_name, {i} AS stage_order, deal_id, outcome FROM d WHERE e_{s} IS NOT NULL" for i, (label, s) in enumerate(STAGE_COLS, 1))}),
+n AS (SELECT * FROM (VALUES {", ".join(f"('{label}', {i})" for i, (label, _) in enumerate(STAGE_COLS, 1))}) v(stage_name, stage_order)),
+c AS (SELECT s.stage_order, count(j.deal_id) AS jd, count(j.deal_id) FILTER (WHERE outcome = 'won') AS jw,
+        count(*) - count(j.deal_id) AS od, count(*) FILTER (WHERE outcome = 'won' AND j.deal_id IS NULL) AS ow
+      FROM s LEFT JOIN j USING (deal_id, stage_order) GROUP BY 1),
+f AS (SELECT stage_name, stage_order, coalesce(jd, 0) AS jd, coalesce(jw, 0) AS jw, coalesce(od, 0) AS od, coalesce(ow, 0) AS ow
+      FROM n LEFT JOIN c USING (stage_order))
+SELECT stage_name, stage_order, jd AS joined_deals, jw AS joined_won, {_pct("jw", "jd", 1)} AS joined_rate,
+  od AS other_deals, ow AS other_won, {_pct("ow", "od", 1)} AS other_rate FROM f"""
+
+
+def _without_one(name: str, mark: str) -> str:
+    """List of a name with each of its characters replaced by ``mark``."""
+    return f"[substr({name}, 1, i) || '{mark}' || substr({name}, i + 2) FOR i IN range(length({name}))]"
+
+
+MISSPELT_COMPANY_NAMES_SQL = rf"""WITH
+n AS (SELECT lower(regexp_replace(company_name, '^\s+|\s+$', '', 'g')) AS name, count(*) AS companies FROM companies GROUP BY 1)
+SELECT a.name AS name_a, b.name AS name_b, a.companies AS companies_a, b.companies AS companies_b
+FROM n a JOIN n b ON a.name < b.name AND a.name <> '' AND abs(length(a.name) - length(b.name)) <= 1
+WHERE list_has_any({_without_one("a.name", "|?|")}, {_without_one("b.name", "|?|")})
+  OR list_contains({_without_one("a.name", "")}, b.name) OR list_contains({_without_one("b.name", "")}, a.name)
+  OR list_contains([substr(a.name, 1, i) || substr(a.name, i + 2, 1) || substr(a.name, i + 1, 1) || substr(a.name, i + 3)
+                    FOR i IN range(length(a.name) - 1)], b.name)"""
+
+RETENTION_MART_UPDATES_SQL = f"""WITH
+e AS (SELECT user_id, CAST(date_trunc('month', {sql_time("event_timestamp")}) AS DATE) AS m,
+        CAST(date_trunc('month', received_at) AS DATE) AS r FROM backend_events),
+d AS (SELECT DISTINCT r AS d FROM e),
+u AS (SELECT DISTINCT d, user_id, m FROM d JOIN e ON r <= d WHERE user_id IS NOT NULL AND m IS NOT NULL),
+f AS (SELECT *, min(m) OVER (PARTITION BY d, user_id) AS c FROM u),
+k AS (SELECT d, c, count(DISTINCT user_id) AS s,
+        {", ".join(f"count(DISTINCT user_id) FILTER (WHERE m = c + INTERVAL {n} MONTH) AS m{n}" for n in (1, 2, 3))} FROM f GROUP BY 1, 2),
+v AS (SELECT d, c, {", ".join(f"coalesce({c}, 0) AS {c}" for c in ("s", "m1", "m2", "m3"))}
+      FROM (SELECT * FROM d, (SELECT DISTINCT c FROM k)) LEFT JOIN k USING (d, c)),
+w AS (SELECT *, lag((s, m1, m2, m3), 1, (0, 0, 0, 0)) OVER (PARTITION BY c ORDER BY d) AS before FROM v)
+SELECT d AS delivery_month, c AS cohort_month, s AS starting_users, m1 AS m1_returning, m2 AS m2_returning, m3 AS m3_returning
+FROM w WHERE (s, m1, m2, m3) <> before"""
+
 REFERENCE_SQL: dict[str, str] = {
     "pipeline_at_month_end": PIPELINE_AT_MONTH_END_SQL,
     "negotiation_close_curve": NEGOTIATION_CLOSE_CURVE_SQL,
@@ -114,4 +191,9 @@ REFERENCE_SQL: dict[str, str] = {
     "user_growth_accounting": USER_GROWTH_ACCOUNTING_SQL,
     "early_action_retention": EARLY_ACTION_RETENTION_SQL,
     "search_term_gaps": SEARCH_TERM_GAPS_SQL,
+    "stage_forecast_backtest": STAGE_FORECAST_BACKTEST_SQL,
+    "win_rate_breaks": WIN_RATE_BREAKS_SQL,
+    "contacts_joining_by_stage": CONTACTS_JOINING_BY_STAGE_SQL,
+    "misspelt_company_names": MISSPELT_COMPANY_NAMES_SQL,
+    "retention_mart_updates": RETENTION_MART_UPDATES_SQL,
 }

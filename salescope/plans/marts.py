@@ -8,6 +8,7 @@ copy once that is complete, so a run that stops part way changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from salescope.operators.customers import total_customers
 from salescope.operators.deals import enrich_deals as enrich
 from salescope.operators.funnel import funnel_conversion
-from salescope.operators.quality import DECLARED_CHECKS, quality_report
+from salescope.operators.quality import DECLARED_CHECKS, ordered_report, quality_report
 from salescope.operators.retention import cohort_retention
 from salescope.operators.revenue import contract_value
 from salescope.operators.staging import (
@@ -29,6 +30,7 @@ from salescope.operators.trends import win_rate_trend
 from salescope.plans import inputs
 from salescope.sources import (
     RAW_TABLES,
+    point_name,
     publish_names,
     publish_view,
     table_location,
@@ -132,6 +134,18 @@ def win_rate_trend_mart(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root, "win_rate_trend_mart", win_rate_trend(inputs.enriched(spark, root)))
 
 
+def _marts(deals: DataFrame, companies: DataFrame, enriched: DataFrame, raw_events: DataFrame,
+           as_of: dt.date | str | None) -> dict[str, DataFrame]:
+    """The five marts over staged and enriched tables."""
+    return {
+        "total_customers_mart": total_customers(deals, companies),
+        "acv_mart": contract_value(deals),
+        "cohort_retention_mart": cohort_retention(user_event_times(raw_events), horizon=3, as_of=as_of),
+        "funnel_conversion_mart": funnel_conversion(enriched),
+        "win_rate_trend_mart": win_rate_trend(enriched),
+    }
+
+
 def build_all_marts(spark: SparkSession, root: str,
                     as_of: dt.date | str | None = None) -> DataFrame:
     """Load, stage, enrich and write all five marts; report the rows each mart holds.
@@ -148,14 +162,7 @@ def build_all_marts(spark: SparkSession, root: str,
     publish_view(clean_events(raw["backend_events"]), "staged_events")
     enriched = publish_view(enrich(deals), "enriched_deals").persist()
     try:
-        marts = {
-            "total_customers_mart": total_customers(deals, companies),
-            "acv_mart": contract_value(deals),
-            "cohort_retention_mart": cohort_retention(
-                user_event_times(raw["backend_events"]), horizon=3, as_of=as_of),
-            "funnel_conversion_mart": funnel_conversion(enriched),
-            "win_rate_trend_mart": win_rate_trend(enriched),
-        }
+        marts = _marts(deals, companies, enriched, raw["backend_events"], as_of)
         stored = publish_names(marts, table_location(spark, root, "marts"))
     finally:
         enriched.unpersist()
@@ -166,13 +173,44 @@ def build_all_marts(spark: SparkSession, root: str,
     ])
 
 
-def data_test_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+#: What the rows of a mart are sorted by in an export. The other marts have one row.
+MART_ORDER = {"cohort_retention_mart": "cohort_month", "funnel_conversion_mart": "stage_order", "win_rate_trend_mart": "close_month"}
+
+
+def export_mart_files(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Write each mart as one CSV file with a header, sorted for reading; return the files' lines.
+
+    ``<mart>_file`` reads the lines of a mart's newest file, and ``spark.table("<mart>_file").inputFiles()`` tells where that
+    is. The names move on when all five files are complete, so a failed run leaves the earlier export in place.
+    """
     deals = inputs.deals(spark, root)
-    companies = inputs.companies(spark, root)
+    marts = _marts(deals, inputs.companies(spark, root), enrich(deals), inputs.raw(spark, root, "backend_events"), as_of)
+    folder = table_location(spark, root, "exports", uuid.uuid4().hex)
+    for name, mart in marts.items():
+        # A mart has a row per month or stage at most, so one task sorts and writes it.
+        rows = ordered_report(mart.repartition(1), MART_ORDER[name]) if name in MART_ORDER else mart.coalesce(1)
+        rows.write.option("header", True).csv(f"{folder}/{name}")
+    lines = []
+    for name, mart in marts.items():
+        point_name(spark, f"{name}_file", f"{folder}/{name}", "text")
+        text = spark.read.text(f"{folder}/{name}", wholetext=True)
+        sort_value = F.lit(None).cast("string")
+        if name in MART_ORDER:
+            sort_value = F.from_csv("line", mart.schema.simpleString()[len("struct<"):-1].replace(":", " "))[
+                MART_ORDER[name]].cast("string")
+        lines.append(text.select(F.posexplode(F.split("value", "\n")).alias("line_number", "line")).where(
+            "line_number > 0 and line != ''").select(
+            F.lit(name).alias("mart_name"), F.col("line_number").cast("bigint"), sort_value.alias("sort_value"), "line"))
+    return _union(lines)
+
+
+def data_test_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables that the declared data tests look at, made from raw ones."""
+    deals, companies = clean_deals(raw["deals"]), clean_companies(raw["companies"])
     return {
         "staged_deals": deals,
         "staged_companies": companies,
-        "staged_events": inputs.events(spark, root),
+        "staged_events": clean_events(raw["backend_events"]),
         "enriched_deals": enrich(deals),
         "total_customers_mart": total_customers(deals, companies),
         "acv_mart": contract_value(deals),
@@ -181,7 +219,8 @@ def data_test_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def staging_data_tests(spark: SparkSession, root: str) -> DataFrame:
     """The project's fourteen declared data tests, failures counted per test."""
-    return quality_report(data_test_tables(spark, root), DECLARED_CHECKS)
+    raw = {name: inputs.raw(spark, root, name) for name in RAW_TABLES}
+    return quality_report(data_test_tables(raw), DECLARED_CHECKS)
 
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
@@ -205,21 +244,19 @@ MART_SOURCES = {
 
 
 def gated_mart_release(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Rebuild the five marts and release those whose data passed the declared tests.
+    """Rebuild the five marts and release those whose data passed the declared tests, as ``released_<mart>``.
 
-    A withheld mart keeps the content of its last release. The command line ends with an error if one is withheld.
+    Raw tables are copied first; tests and marts both read these copies, so nothing that arrives in between is
+    released untested. A withheld mart keeps the content of its last release. No other job writes released marts.
+    The command line ends with an error if one is withheld.
     """
-    tables = data_test_tables(spark, root)
+    raw = _load_raw(spark, root)
+    tables = data_test_tables(raw)
     failed = {r.table_name: r.failed for r in quality_report(tables, DECLARED_CHECKS).groupBy("table_name").agg(
         F.count_if(~F.col("passed")).alias("failed")).collect()}
-    marts = {
-        "total_customers_mart": tables["total_customers_mart"],
-        "acv_mart": tables["acv_mart"],
-        "cohort_retention_mart": cohort_retention(inputs.user_events(spark, root), horizon=3, as_of=as_of),
-        "funnel_conversion_mart": funnel_conversion(tables["enriched_deals"]),
-        "win_rate_trend_mart": win_rate_trend(tables["enriched_deals"]),
-    }
     faults = {name: sum(failed.get(t, 0) for t in (name, *MART_SOURCES[name])) for name in MART_NAMES}
-    publish_names({name: marts[name] for name in MART_NAMES if not faults[name]}, table_location(spark, root, "marts"))
+    marts = _marts(tables["staged_deals"], tables["staged_companies"], tables["enriched_deals"], raw["backend_events"], as_of)
+    publish_names({f"released_{name}": marts[name] for name in MART_NAMES if not faults[name]},
+                  table_location(spark, root, "marts"))
     return spark.createDataFrame([(name, n, n == 0) for name, n in faults.items()],
                                  "mart_name string, failed_tests bigint, released boolean")

@@ -1,6 +1,7 @@
 """Raw input schemas, readers and table sinks."""
 
 from salescope.sources.sinks import (
+    point_name,
     publish_names,
     publish_table,
     publish_view,
@@ -22,6 +23,7 @@ __all__ = [
     "RAW_SCHEMAS",
     "RAW_TABLES",
     "check_schema",
+    "point_name",
     "publish_names",
     "publish_table",
     "publish_view",

@@ -76,10 +76,15 @@ def publish_names(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFr
     for name, df in tables.items():
         df.write.parquet(copies[name])
     for name, df in tables.items():
-        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{copies[name]}`")
+        point_name(df.sparkSession, name, copies[name])
     return {name: df.sparkSession.read.schema(df.schema).parquet(copies[name]) for name, df in tables.items()}
 
 
+def point_name(spark: SparkSession, name: str, path: str, kind: str = "parquet") -> None:
+    """Let ``name`` read the complete files at ``path`` from now on."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {kind}.`{path}`")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to a fresh folder among the checkpoints and read back.
 

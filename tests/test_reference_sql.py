@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from salescope.plans import insights, marts, reports
+from salescope.plans import insights, marts, reports, updates
 from salescope.plans.insights_sql import REFERENCE_SQL as INSIGHT_SQL
 from salescope.plans.reference_sql import REFERENCE_SQL as PLAN_SQL
 from salescope.streaming import events as streams
@@ -16,6 +16,7 @@ REFERENCE_SQL = {**PLAN_SQL, **INSIGHT_SQL, **STREAM_SQL}
 TABLES = ("companies", "deals", "contacts", "backend_events")
 JOBS = {**{n: getattr(reports, n) for n in REFERENCE_SQL if hasattr(reports, n)},
         **{n: getattr(insights, n) for n in REFERENCE_SQL if hasattr(insights, n)},
+        **{n: getattr(updates, n) for n in REFERENCE_SQL if hasattr(updates, n)},
         **{n: getattr(marts, n) for n in REFERENCE_SQL if hasattr(marts, n)},
         **{n: getattr(streams, n) for n in REFERENCE_SQL if hasattr(streams, n)}}
 

@@ -39,14 +39,34 @@ def test_damaged_file_leaves_all_raw_tables(spark):
     assert spark.table("raw_companies").inputFiles() == before
 
 
-def test_marts_with_failed_tests_keep_their_last_release(spark):
+def test_only_tested_data_is_released(spark, monkeypatch):
     root = write_tables(spark)
-    marts.acv_mart(spark, root)
-    before = spark.table("acv_mart").inputFiles()
-    rows = {r.mart_name: r for r in marts.gated_mart_release(spark, root).collect()}
-    # Deals 4 (no amount) and 6 (no won flag) fail two tests; events have no fault.
+    good = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_TABLES:
+        rows = read_raw(spark, root, name)
+        # Deals 4 (no amount) and 6 (no won flag) fail two tests; events have no fault.
+        (rows.where("deal_id not in (4, 6)") if name == "deals" else rows).write.parquet(f"{good}/{name}.parquet")
+    assert all(r.released for r in marts.gated_mart_release(spark, good).collect())
+    before = spark.table("released_acv_mart").collect()
+
+    # Faulty deals that arrive between the tests and the release are not part of it.
+    report = marts.quality_report
+
+    def report_then_change(*args):
+        rows = report(*args)
+        found = spark.createDataFrame(rows.collect(), rows.schema)
+        read_raw(spark, root, "deals").where("deal_id in (4, 6)").write.mode("append").parquet(f"{good}/deals.parquet")
+        return found
+
+    with monkeypatch.context() as changing:
+        changing.setattr(marts, "quality_report", report_then_change)
+        marts.gated_mart_release(spark, good)
+    assert spark.table("released_acv_mart").collect() == before
+
+    rows = {r.mart_name: r for r in marts.gated_mart_release(spark, good).collect()}
     assert rows["acv_mart"].failed_tests == 2 and not rows["acv_mart"].released
-    assert rows["cohort_retention_mart"].released and spark.table("cohort_retention_mart").count() > 0
-    assert spark.table("acv_mart").inputFiles() == before
+    assert rows["cohort_retention_mart"].released and spark.table("released_cohort_retention_mart").count() > 0
+    marts.build_all_marts(spark, good)
+    assert spark.table("released_acv_mart").collect() == before
     with pytest.raises(AssertionError, match="staged_deals.amount"):
-        marts.run_data_tests(spark, root)
+        marts.run_data_tests(spark, good)
