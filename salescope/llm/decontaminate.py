@@ -1,37 +1,57 @@
 """Find passages of a benchmark in documents, small changes included.
 
 By the q-gram lemma, a copy of an item with ``k`` edits still shares all but ``k * q`` of
-its character q-grams, and their positions lie within ``k`` diagonals. Shared
-q-grams are therefore counted in overlapping bands of diagonals; a band that holds
+any choice of its character q-grams, and their positions lie within ``k`` diagonals. Of each item the q-grams that
+fewest other items have are looked up in the texts, so a phrase that many items share leads nowhere. Shared
+q-grams are counted in overlapping bands of diagonals; a band that holds
 enough of them marks a region, and only there the item is aligned with the text.
 
+An item too short to allow an edit is looked up as it is, as whole words.
+
 A benchmark is read in blocks of bounded size, and each block meets every document.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salescope.llm.arrays import fold_letters, text_chunks
 from salescope.sources.sinks import shared_dir
 
 Q = 10
 #: Edits allowed per hundred characters of an item.
 EDIT_PERCENT = 5
-#: Shorter items say too little to count as evidence.
-MIN_CHARS = 40
+#: Q-grams that a copy must share whatever was edited, if the item has that many.
+SHARED = 24
 #: Characters of the items that are matched, and broadcast, at once.
 BLOCK_CHARS = 2 << 20
+#: Characters of text that are looked at together.
+CHUNK_CHARS = 1 << 18
 _SLOTS = 1 << 22
+_NO_WORD = re.compile(r"[\W_]+")
+
+
+def fold(text: str | None) -> str:
+    """Words in lower case between single blanks, without punctuation, in whatever script."""
+    text = text or ""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", text)
+    return _NO_WORD.sub(" ", f" {text.lower()} ")
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def _codes(data: np.ndarray) -> np.ndarray:
-    """One number for every run of Q bytes."""
+    """One number for every run of Q characters."""
     codes = np.zeros(max(len(data) - Q + 1, 0), np.uint64)
     for i in range(Q):
         codes *= np.uint64(0x9E3779B97F4A7C15)
@@ -43,18 +63,13 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(42)
 
 
-def _fold_item(text: str | None) -> np.ndarray:
-    for _, _, data, starts in text_chunks(pa.array([text], pa.string())):
-        return fold_letters(data, starts, digits=True)[0]
-
-
 def align(item: np.ndarray, text: np.ndarray, first: int, width: int) -> int:
     """Fewest edits that turn the item into some part of the text.
 
     Only the diagonals ``first`` to ``first + width`` are filled in: on diagonal d, character i of
     the item meets character i + d of the text.
     """
-    window = np.zeros(len(item) + width + 1, np.uint8)  # 0 stands for no character
+    window = np.zeros(len(item) + width + 1, np.uint32)  # 0 stands for no character
     low, high = max(first, 0), min(first + len(window), len(text))
     window[low - first:max(high, low) - first] = text[low:high]
     steps = np.arange(width + 1)
@@ -67,20 +82,34 @@ def align(item: np.ndarray, text: np.ndarray, first: int, width: int) -> int:
 
 
 class Passages:
-    """A block of benchmark items, indexed by their q-grams."""
-
-    def __init__(self, ids: list[int], texts: list[np.ndarray]):
-        self.ids, self.texts = np.array(ids, np.int64), texts
-        lengths = np.array([len(t) for t in texts])
-        self.budget = lengths * EDIT_PERCENT // 100
-        self.needed = lengths - Q + 1 - self.budget * Q
-        grams = np.concatenate([_codes(t) for t in texts])
-        order = np.argsort(grams, kind="stable")
-        self.grams = grams[order]
-        self.item = np.repeat(np.arange(len(texts)), lengths - Q + 1)[order]
-        self.place = np.concatenate([np.arange(n - Q + 1) for n in lengths])[order]
+    """A block of folded benchmark items, indexed by their rarer q-grams."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        budgets = [len(t.strip()) * EDIT_PERCENT // 100 for t in texts]
+        self.exact = ahocorasick.Automaton()
+        for item, text, budget in zip(ids, texts, budgets):
+            if not budget:
+                self.exact.add_word(text, [*self.exact.get(text, []), item])
+        self.exact.make_automaton()
+        long = [i for i, budget in enumerate(budgets) if budget]
+        self.ids = np.array([ids[i] for i in long], np.int64)
+        self.texts = [texts[i].strip() for i in long]
+        self.budget = np.array([budgets[i] for i in long], np.int64)
+        grams = [_codes(_characters(t)) for t in self.texts]
+        every = np.concatenate([np.zeros(0, np.uint64), *(np.unique(g) for g in grams)])
+        different, held_by = np.unique(every, return_counts=True)
+        places = []
+        for own, budget in zip(grams, self.budget):
+            rarest = np.argsort(held_by[np.searchsorted(different, own)], kind="stable")
+            places.append(rarest[:budget * Q + SHARED])
+        self.needed = np.array([len(p) for p in places], np.int64) - self.budget * Q
+        self.place = np.concatenate([np.zeros(0, np.int64), *places])
+        self.item = np.repeat(np.arange(len(long)), [len(p) for p in places])
+        self.grams = np.concatenate([np.zeros(0, np.uint64), *(g[p] for g, p in zip(grams, places))])
+        order = np.argsort(self.grams, kind="stable")
+        self.grams, self.item, self.place = self.grams[order], self.item[order], self.place[order]
         self.known = np.zeros(_SLOTS, bool)
-        self.known[_slot(grams)] = True
+        self.known[_slot(self.grams)] = True
 
     def _full_bands(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """``row, item, diagonal`` where a band of diagonals begins that holds enough q-grams."""
@@ -101,41 +130,52 @@ class Passages:
         near = last[:, 2] - hits[:, 2] <= self.budget[hits[:, 1]]
         return hits[near & (last[:, 0] == hits[:, 0]) & (last[:, 1] == hits[:, 1])]
 
-    def _edits(self, item: int, text: np.ndarray, diagonals: np.ndarray) -> int | None:
+    def _edits(self, item: int, text: str, diagonals: np.ndarray) -> int | None:
         """Edits of the item in the text if they are within its budget."""
-        if text.tobytes().find(self.texts[item].tobytes()) >= 0:
+        if self.texts[item] in text:
             return 0
         budget = int(self.budget[item])
+        mine, theirs = _characters(self.texts[item]), _characters(text)
         # Bands that overlap are one region.
         for region in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > budget) + 1):
-            edits = align(self.texts[item], text, int(region[0]) - budget, int(region[-1] - region[0]) + 3 * budget)
+            edits = align(mine, theirs, int(region[0]) - budget, int(region[-1] - region[0]) + 3 * budget)
             if edits <= budget:
                 return edits
         return None
 
-    def find(self, texts: pa.Array) -> tuple[list[int], list[int], list[int]]:
-        """Row, item and edits of every item that a text holds, once per text."""
-        rows, items, edits = [], [], []
-        for first, _, data, starts in text_chunks(texts):
-            data, starts = fold_letters(data, starts, digits=True)
-            bands = self._full_bands(data, starts)
+    def _find_in(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        if len(self.exact):
+            for row, text in enumerate(texts):
+                yield from {(row, item, 0) for _, items in self.exact.iter(text) for item in items}
+        if len(self.ids):
+            starts = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+            bands = self._full_bands(_characters("".join(texts)), starts)
             new = np.flatnonzero((np.diff(bands[:, :2], axis=0) != 0).any(axis=1)) + 1
             for group in np.split(bands, new) if len(bands) else []:
                 row, item = int(group[0, 0]), int(group[0, 1])
-                cost = self._edits(item, data[starts[row]:starts[row + 1]], group[:, 2])
+                cost = self._edits(item, texts[row], group[:, 2])
                 if cost is not None:
-                    rows.append(first + row)
-                    items.append(int(self.ids[item]))
-                    edits.append(cost)
-        return rows, items, edits
+                    yield row, int(self.ids[item]), cost
 
-
-def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    def find(self, texts: pa.Array) -> tuple[list[int], list[int], list[int]]:
+        """Row, item and edits of every item that a text holds, once per text."""
+        found, held, size = [], [], 0
+        for row, text in enumerate(texts):
+            held.append(fold(text.as_py()))
+            size += len(held[-1])
+            if size > CHUNK_CHARS or row == len(texts) - 1:
+                first = row + 1 - len(held)
+                found += [(first + r, item, edits) for r, item, edits in self._find_in(held)]
+                held, size = [], 0
+        return tuple(map(list, zip(*found))) if found else ([], [], [])
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
     """The items in blocks of about BLOCK_CHARS, one at a time."""
     ids, texts, size = [], [], 0
     for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        text = _fold_item(row["text"])
-        if len(text) < MIN_CHARS:
+        text = fold(row["text"])
+        if not text.strip():
             continue
         ids.append(row["item_id"])
         texts.append(text)
@@ -150,9 +190,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits``: every document that holds a benchmark item, with each such item once.
 
-    Case, punctuation and white space don't matter; beyond that, an item may differ by ``edits``
-    characters, 5 in a hundred at most. Items that have fewer than 40 letters, digits and blanks, or are NULL,
-    are passed over. Repeated documents are each reported; a NULL text holds nothing. Without documents
+    Case, punctuation and white space don't matter, in any script; beyond that, an item may differ by ``edits``
+    characters, 5 in a hundred at most. An item of less than 20 characters must be there as whole words, so a benchmark
+    should not list single words that say nothing. Items that are NULL or have no letter or digit are passed over. Repeated documents are each reported; a NULL text holds nothing. Without documents
     or items the result is empty.
     """
     shared_dir(docs.sparkSession)

@@ -140,13 +140,12 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ContextTrees:
     """Grow the trees from the rows with a text and a ``lang``.
 
     About ``sample_rows`` texts per language, picked by a hash of the text, are
-    read whole; fewer where there are fewer. Raises ``ValueError`` without any
-    labelled text.
+    read whole; fewer where there are fewer. Without any labelled text there are no languages.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     found = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not found:
-        raise ValueError("no labelled text to learn from")
+        return ContextTrees([], *[np.zeros(0)] * 4, 0.0)
     languages = sorted(found)
     chance = F.create_map(*[F.lit(x) for n in languages for x in (n, min(1.0, sample_rows / found[n]))])
     number = F.create_map(*[F.lit(x) for i, n in enumerate(languages) for x in (n, i)])
@@ -162,12 +161,15 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] | None =
 
     ``score`` is the chance of the language if all are equally likely
     beforehand, ``bits_per_byte`` how well its tree predicts the text. A text that is
-    NULL, empty or without a letter has language ``und`` and score 0. Only
-    the text is looked at. Columns of the added names are replaced.
+    NULL, empty or without a letter has language ``und`` and score 0, and so has every text if the trees know
+    no language. Only the text is looked at. Columns of the added names are replaced.
     """
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
              T.StructField("bits_per_byte", T.DoubleType())]
     dropped = [f.name for f in added] + ([c for c in docs.columns if c not in keep] if keep else [])
+    if not trees.languages:
+        return docs.select(whole_row(docs, dropped)).select(
+            "row.*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
     source = docs.select(
         whole_row(docs, dropped), F.when(_has_letter(F.col("text")), F.col("text")).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
@@ -202,9 +204,12 @@ def _has_letter(text: Column) -> Column:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents with a recognizable language; a missing ``lang`` is filled in.
 
-    Those without a letter go. The trees are grown from the labelled documents.
+    Those without a letter go. The trees are grown from the labelled documents; if there are none, ``lang`` stays as it is.
     """
-    found = identify(docs.select(whole_row(docs), "text"), train(docs), keep=["row"])
+    trees = train(docs)
+    if not trees.languages:
+        return docs.where(_has_letter(F.col("text")))
+    found = identify(docs.select(whole_row(docs), "text"), trees, keep=["row"])
     filled_in = F.coalesce(F.col("row.lang"), F.col("lang_pred"))
     return found.where(F.col("lang_pred") != UNKNOWN).select(
         *[(filled_in if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
@@ -214,7 +219,7 @@ def language_report(docs: DataFrame) -> DataFrame:
     """Predicted language of every document, learnt from four fifths of them.
 
     A document is held out from learning when the CRC-32 of its id, as text, is a
-    multiple of 5.
+    multiple of 5. An empty table gives no rows; without labelled texts every language is ``und``.
     """
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(True)))

@@ -348,3 +348,31 @@ def test_url_filter(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("x.example.com", "/fr", "com/", "allow"),
         ("example.com", "/en/", "example.com/en/", "block"), ("", "", None, "allow")]
     assert url_filter.filter_urls(pages.limit(0), out.select("host", "path", "verdict")).count() == 0
+
+
+def test_passages_in_other_scripts_and_short_items(spark):
+    # Made-up questions and copies of them.
+    items = [(1, "Who wrote it?"), (2, "\"What's the well-known rule\" - asked the boy, and nobody knew it"),
+             (3, "Какой город самый большой в этой стране и почему он так вырос?"), (4, "这个国家最大的城市是哪一个而它为什么会变得这么大呢"), (5, "?!"), (6, None)]
+    texts = ["So: WHO WROTE IT", "Who wrote item 5", "“What’s the well—known rule” — asked the boy, and nobody knew it…",
+             "КАКОЙ ГОРОД САМЫЙ БОЛЬШОЙ В ЭТОЙ СТРАНЕ И ПОЧЕМУ ОН ТАК ВЫРОС", "前这个国家最大的城市是哪一个但它为什么会变得这么大呢后", "?!", None]
+    found = decontaminate.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1)}
+
+
+def test_shared_openings_lead_nowhere():
+    opening = "Read the following short story carefully and then answer the question that comes after it. "
+    rng = random.Random(1)
+    ends = ["".join(rng.choice("abcdefgh ") for _ in range(160)) for _ in range(300)]
+    passages = decontaminate.Passages(list(range(300)), [decontaminate.fold(opening + e) for e in ends])
+    text = decontaminate.fold(opening * 100 + ends[7])
+    bands = passages._full_bands(decontaminate._characters(text), decontaminate.np.array([0, len(text)]))
+    assert {item for _, item, _ in bands.tolist()} == {7}
+
+
+@pytest.mark.parametrize("labels", [[None], []])
+def test_languages_without_labels(spark, labels):
+    docs = spark.createDataFrame([(1, "some text", x) for x in labels], "doc_id long, text string, lang string")
+    assert [tuple(r)[2:4] for r in language_id.language_report(docs).collect()] == [("und", 0.0) for _ in labels]
+    assert language_id.keep_known_languages(docs).collect() == docs.collect()
