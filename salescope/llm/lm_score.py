@@ -29,8 +29,8 @@ from salescope.llm.arrays import hash_words, mix, text_chunks
 MIN_COUNT = 5
 #: Words whose pairs with each other are counted in the square table, the unknown word among them.
 FREQUENT = 512
-#: Words of text for each group of pairs. This bounds what a task holds of them at once.
-GROUP_WORDS = 4 << 20
+#: Words of text for each group of pairs, and for each group of documents. This bounds what a task holds of them at once.
+GROUP_WORDS = 2 << 20
 #: Occurrences that the background's distribution of single words weighs in the target's.
 PRIOR = 8.0
 #: Share of a word's chance that comes from the word before it.
@@ -252,16 +252,27 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 pairs[part] & 0xFFFFFFFF, pairs[part] >> 32, totals[:, where[part]], mine, chosen[part])
         keys, where = np.unique(keys, return_inverse=True)
         none = np.zeros(len(keys), np.int64)
-        return pa.concat_tables([_unpack(group["texts"], _SUMS), pa.Table.from_arrays(
+        sums = pa.concat_tables([_unpack(group["texts"], _SUMS), pa.Table.from_arrays(
             [pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.array(none), pa.array(none),
              *(pa.array(np.bincount(where, weights=x, minlength=len(keys))) for x in losses)], schema=_SUMS)])
+        # Sums go to the documents' groups in one piece for each.
+        home = (mix(sums["key"].to_numpy().astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        sums, limits = sums.take(pa.array(order)), np.searchsorted(home[order], np.arange(groups + 1))
+        found = np.flatnonzero(np.diff(limits))
+        return pa.table({"home": pa.array(found, pa.int32()), "sums": pa.array(
+            [_pack([c.combine_chunks() for c in sums[limits[i]:limits[i + 1]].columns], _SUMS) for i in found], pa.binary())})
+
+    def total(group: pa.Table) -> pa.Table:
+        """Add up the sums of each document. Equal rows have one key, and as many copies as there are rows."""
+        sums = _unpack(group["sums"], _SUMS).group_by("key").aggregate(
+            [("doc_id", "max"), *((c, "sum") for c in _SUMS.names[2:])])
+        return sums.rename_columns([c.removesuffix("_sum").removesuffix("_max") for c in sums.column_names]).select(_SUMS.names[1:])
 
     dealt = docs.withColumn("key", F.xxhash64("doc_id", "text")).mapInArrow(
         deal, "group int, entries binary, texts binary")
-    sums = dealt.groupBy("group").applyInArrow(
-        judge, "key bigint, doc_id bigint, copies bigint, n_words bigint, near double, far double")
-    # Equal rows have one key, and as many copies as there are rows.
-    sums = sums.groupBy("key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in _SUMS.names[2:]))
+    sums = dealt.groupBy("group").applyInArrow(judge, "home int, sums binary").groupBy("home").applyInArrow(
+        total, "doc_id bigint, copies bigint, n_words bigint, near double, far double")
     near, far = (F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("near", "far"))
     return sums.select(
         "doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"), near.alias("target_loss"),
