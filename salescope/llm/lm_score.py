@@ -7,9 +7,10 @@ matched: each leaves a document's own words out of its counts when it scores tha
 that having been learnt from doesn't look like being close.
 
 Every pair of words has its own exact count. Pairs of two very frequent words are counted in a
-small square table. All others are dealt out by pair, together with the documents that hold
-them, so that one task sees all there is of a pair, counts it and judges it; no task
-holds all pairs. The counts of single words are the only table that every task holds.
+small square table. For all others each part of the corpus asks for the counts of the pairs it holds: pairs are dealt out
+so that one task sees all there is of a pair, and the answers go back in the order of the questions. What is
+moved is in proportion to the texts, and no task holds all pairs. The counts of single words are the only table that every
+task holds.
 """
 
 from __future__ import annotations
@@ -29,21 +30,16 @@ from salescope.llm.arrays import hash_words, mix, text_chunks
 MIN_COUNT = 5
 #: Words whose pairs with each other are counted in the square table, the unknown word among them.
 FREQUENT = 512
-#: Words of text for each group of pairs, and for each group of documents. This bounds what a task holds of them at once.
+#: Words of text for each part of the corpus, and for each group of pairs. This bounds what a task holds of them at once.
 GROUP_WORDS = 2 << 20
 #: Occurrences that the background's distribution of single words weighs in the target's.
 PRIOR = 8.0
 #: Share of a word's chance that comes from the word before it.
 PAIR_SHARE = 0.5
-#: Pairs that are judged at once, so that what is made from them stays small.
-SLICE = 1 << 17
 #: Different words that a task counts before it hands on what it has.
 HELD_WORDS = 1 << 20
 
-_ENTRIES = pa.schema([("key", pa.int64()), ("pair", pa.int64()), ("own_pair", pa.int32()), ("own_word", pa.int32()),
-                      ("own_first", pa.int32())])
-_SUMS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("copies", pa.int64()), ("n_words", pa.int64()),
-                   ("near", pa.float64()), ("far", pa.float64())])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("near", pa.float64()), ("far", pa.float64())])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,16 +171,43 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> WordCounts:
     return WordCounts(words, firsts, cells, words.sum(axis=1))
 
 
-def _pack(columns: list, schema: pa.Schema) -> bytes:
+def _pack(*columns: np.ndarray) -> bytes:
     packed = pa.BufferOutputStream()
-    with pa.ipc.new_stream(packed, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [str(i) for i in range(len(columns))])
+    with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
     return packed.getvalue().to_pybytes()
 
 
-def _unpack(column: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_batches(
-        [b for x in column if x.is_valid for b in pa.ipc.open_stream(x.as_buffer())], schema)
+def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The packed columns of all rows, one row behind the other."""
+    tables = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in column]
+    return [np.concatenate([c.to_numpy() for c in columns]) for columns in zip(*(t.columns for t in tables))]
+
+
+def _words_of(part: pa.Table, vocabulary: Vocabulary) -> Iterator[tuple]:
+    """``ids, chosen, words, before, places`` for some documents at a time."""
+    for batch in part.to_batches():
+        chosen = batch.column("is_target").to_numpy(zero_copy_only=False)
+        for first, last, data, starts in text_chunks(batch.column("text")):
+            yield batch.column("doc_id")[first:last], chosen[first:last], *vocabulary.pairs(data, starts)
+
+
+def _rare_pairs(part: pa.Table, vocabulary: Vocabulary) -> np.ndarray:
+    """The pairs in a part of the corpus that the square table lacks: pair, count in the target, count in all rows."""
+    found = []
+    for _, chosen, words, before, places in _words_of(part, vocabulary):
+        rare = vocabulary.cells(words, before) < 0
+        pairs, where, n = np.unique(((before << 32) + words)[rare], return_inverse=True, return_counts=True)
+        target = np.bincount(where, weights=np.repeat(chosen, np.diff(places))[rare], minlength=len(pairs))
+        found.append(np.stack((pairs, target.astype(np.int64), n)))
+    return _add_up(np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1))
+
+
+def _add_up(counted: np.ndarray) -> np.ndarray:
+    """Each pair once, in ascending order, with its counts added up."""
+    pairs, where = np.unique(counted[0], return_inverse=True)
+    return np.stack((pairs, *(np.bincount(where, weights=n, minlength=len(pairs)).astype(np.int64) for n in counted[1:])))
 
 
 def score_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -200,84 +223,54 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     groups = int(counts.totals[1]) // GROUP_WORDS + 1
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, counts))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Judge pairs of frequent words; put all others, with their documents' keys, into groups."""
+    def group_of(pairs: np.ndarray) -> np.ndarray:
+        return (mix(pairs.astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
+
+    def ask(part: pa.Table) -> pa.Table:
+        counted = _rare_pairs(part, shared.value[0])
+        group = group_of(counted[0])
+        found = np.unique(group)
+        return pa.table({"part": pa.array(np.full(len(found), part["part"][0].as_py()), pa.int32()), "group": pa.array(found),
+                         "pairs": pa.array([_pack(*counted[:, group == i]) for i in found], pa.binary())})
+
+    def answer(group: pa.Table) -> pa.Table:
+        """What each part asked for, in the same order."""
+        asked = [np.stack(_unpack(group["pairs"][i:i + 1])) for i in range(len(group))]
+        totals = _add_up(np.concatenate(asked, axis=1))
+        return pa.table({"part": group["part"], "group": group["group"], "counts": pa.array(
+            [_pack(*totals[1:, np.searchsorted(totals[0], a[0])]) for a in asked], pa.binary())})
+
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary, counts = shared.value
-        for batch in batches:
-            # The lowest bit of a document's key tells whether it is in the target.
-            chosen = batch.column("is_target").to_numpy(zero_copy_only=False)
-            keys = batch.column("key").to_numpy() & ~1 | chosen
-            for first, last, data, starts in text_chunks(batch.column("text")):
-                words, before, places = vocabulary.pairs(data, starts)
-                rows = np.repeat(np.arange(last - first), np.diff(places))
-                pairs = (before << 32) + words
-                _, own = np.unique(pairs, return_inverse=True)
-                _, once, n = np.unique((rows << 32) + own, return_index=True, return_counts=True)
-                own = np.stack((n, _own_counts(rows, words)[once], _own_counts(rows, before)[once]))
-                words, before, pairs, rows = words[once], before[once], pairs[once], rows[once]
-                cells = vocabulary.cells(words, before)
-                known = np.flatnonzero(cells >= 0)
-                losses = own[0, known] * counts.losses(
-                    words[known], before[known], counts.cells[:, cells[known]], own[:, known],
-                    chosen[first:last][rows[known]])
-                sums = [np.bincount(rows[known], weights=x, minlength=last - first) for x in losses]
-                left = np.flatnonzero(cells < 0)
-                group = (mix(pairs[left].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                limits = np.searchsorted(group[order], np.arange(groups + 1))
-                home = int(keys[first]) % groups
-                found, entries = [], []
-                for i in np.flatnonzero((np.diff(limits) > 0) | (np.arange(groups) == home)):
-                    part = left[order[limits[i]:limits[i + 1]]]
-                    found.append(i)
-                    entries.append(_pack([keys[first:last][rows[part]], pairs[part], *own[:, part]], _ENTRIES))
-                texts = _pack([keys[first:last], batch.column("doc_id")[first:last], np.ones(last - first), np.diff(places),
-                               *sums], _SUMS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int32()), pa.array(entries, pa.binary()),
-                     pa.array([texts if i == home else None for i in found], pa.binary())], ["group", "entries", "texts"])
-
-    def judge(group: pa.Table) -> pa.Table:
-        """Count the pairs of a group and sum their losses by document."""
-        _, counts = shared.value
-        keys, pairs, *own = (c.to_numpy() for c in _unpack(group["entries"], _ENTRIES).columns)
-        chosen = keys & 1
-        different, where = np.unique(pairs, return_inverse=True)
-        totals = np.stack([np.bincount(where, weights=w, minlength=len(different)) for w in (own[0] * chosen, own[0])])
-        losses = np.empty((2, len(keys)))
-        for i in range(0, len(keys), SLICE):
-            part = slice(i, i + SLICE)
-            mine = np.stack([n[part] for n in own])
-            losses[:, part] = mine[0] * counts.losses(
-                pairs[part] & 0xFFFFFFFF, pairs[part] >> 32, totals[:, where[part]], mine, chosen[part])
-        keys, where = np.unique(keys, return_inverse=True)
-        none = np.zeros(len(keys), np.int64)
-        sums = pa.concat_tables([_unpack(group["texts"], _SUMS), pa.Table.from_arrays(
-            [pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.array(none), pa.array(none),
-             *(pa.array(np.bincount(where, weights=x, minlength=len(keys))) for x in losses)], schema=_SUMS)])
-        # Sums go to the documents' groups in one piece for each.
-        home = (mix(sums["key"].to_numpy().astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
-        order = np.argsort(home, kind="stable")
-        sums, limits = sums.take(pa.array(order)), np.searchsorted(home[order], np.arange(groups + 1))
-        found = np.flatnonzero(np.diff(limits))
-        return pa.table({"home": pa.array(found, pa.int32()), "sums": pa.array(
-            [_pack([c.combine_chunks() for c in sums[limits[i]:limits[i + 1]].columns], _SUMS) for i in found], pa.binary())})
-
-    def total(group: pa.Table) -> pa.Table:
-        """Add up the sums of each document. Equal rows have one key, and as many copies as there are rows."""
-        sums = _unpack(group["sums"], _SUMS).group_by("key").aggregate(
-            [("doc_id", "max"), *((c, "sum") for c in _SUMS.names[2:])])
-        return sums.rename_columns([c.removesuffix("_sum").removesuffix("_max") for c in sums.column_names]).select(_SUMS.names[1:])
-
-    dealt = docs.withColumn("key", F.xxhash64("doc_id", "text")).mapInArrow(
-        deal, "group int, entries binary, texts binary")
-    sums = dealt.groupBy("group").applyInArrow(judge, "home int, sums binary").groupBy("home").applyInArrow(
-        total, "doc_id bigint, copies bigint, n_words bigint, near double, far double")
+        pairs, totals = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
+        if len(answers):
+            pairs = _rare_pairs(part, vocabulary)[0]
+            totals = np.empty((2, len(pairs)), np.int64)
+            totals[:, np.argsort(group_of(pairs), kind="stable")] = _unpack(answers.sort_by("group")["counts"])
+        scored = []
+        for ids, chosen, words, before, places in _words_of(part, vocabulary):
+            rows = np.repeat(np.arange(len(ids)), np.diff(places))
+            _, same = np.unique((before << 32) + words, return_inverse=True)
+            _, once, n = np.unique((rows << 32) + same, return_index=True, return_counts=True)
+            own = np.stack((n, _own_counts(rows, words)[once], _own_counts(rows, before)[once]))
+            words, before, rows = words[once], before[once], rows[once]
+            cells = vocabulary.cells(words, before)
+            both = counts.cells[:, cells]
+            rare = cells < 0
+            both[:, rare] = totals[:, np.searchsorted(pairs, (before[rare] << 32) + words[rare])]
+            losses = n * counts.losses(words, before, both, own, chosen[rows])
+            scored.append(pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.diff(places)), *(pa.array(np.bincount(rows, weights=x, minlength=len(ids))) for x in losses)],
+                schema=_SCORES))
+        return pa.Table.from_batches(scored, _SCORES)
+
+    parts = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    answers = parts.groupBy("part").applyInArrow(ask, "part int, group int, pairs binary").groupBy("group").applyInArrow(
+        answer, "part int, group int, counts binary")
+    scores = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        score, "doc_id bigint, n_words bigint, near double, far double")
     near, far = (F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("near", "far"))
-    return sums.select(
-        "doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"), near.alias("target_loss"),
-        far.alias("background_loss"), (near - far).alias("score"),
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
+    return scores.select("doc_id", "n_words", near.alias("target_loss"), far.alias("background_loss"), (near - far).alias("score"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
