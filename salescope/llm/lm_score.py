@@ -15,7 +15,7 @@ task holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,11 +72,13 @@ class Vocabulary:
     def pairs(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of all words, the numbers of the words before them, and each row's first word."""
         hashes, places = hash_words(data, starts)
+        # Looking up different hashes in ascending order is several times as fast.
+        different, where = np.unique(hashes, return_inverse=True)
+        numbers = np.zeros(len(different), np.int64)
         if len(self.hashes):
-            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            words = np.where(self.hashes[found] == hashes, found + 1, 0)
-        else:
-            words = np.zeros(len(hashes), np.int64)
+            found = np.minimum(np.searchsorted(self.hashes, different), len(self.hashes) - 1)
+            numbers = np.where(self.hashes[found] == different, found + 1, 0)
+        words = numbers[where]
         before = np.zeros_like(words)
         before[1:] = words[:-1]
         before[places[:-1][places[:-1] < len(words)]] = 0
@@ -193,10 +195,10 @@ def _words_of(part: pa.Table, vocabulary: Vocabulary) -> Iterator[tuple]:
             yield batch.column("doc_id")[first:last], chosen[first:last], *vocabulary.pairs(data, starts)
 
 
-def _rare_pairs(part: pa.Table, vocabulary: Vocabulary) -> np.ndarray:
-    """The pairs in a part of the corpus that the square table lacks: pair, count in the target, count in all rows."""
+def _rare_pairs(texts: Iterable[tuple], vocabulary: Vocabulary) -> np.ndarray:
+    """The pairs in some ``_words_of`` that the square table lacks: pair, count in the target, count in all rows."""
     found = []
-    for _, chosen, words, before, places in _words_of(part, vocabulary):
+    for _, chosen, words, before, places in texts:
         rare = vocabulary.cells(words, before) < 0
         pairs, where, n = np.unique(((before << 32) + words)[rare], return_inverse=True, return_counts=True)
         target = np.bincount(where, weights=np.repeat(chosen, np.diff(places))[rare], minlength=len(pairs))
@@ -227,37 +229,46 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return (mix(pairs.astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
 
     def ask(part: pa.Table) -> pa.Table:
-        counted = _rare_pairs(part, shared.value[0])
+        counted = _rare_pairs(_words_of(part, shared.value[0]), shared.value[0])
         group = group_of(counted[0])
         found = np.unique(group)
+
+        def pack(own: np.ndarray) -> bytes:
+            """Pairs are in ascending order; the steps between them take less room."""
+            return _pack(np.diff(own[0], prepend=0), *own[1:].astype(np.int32))
+
         return pa.table({"part": pa.array(np.full(len(found), part["part"][0].as_py()), pa.int32()), "group": pa.array(found),
-                         "pairs": pa.array([_pack(*counted[:, group == i]) for i in found], pa.binary())})
+                         "pairs": pa.array([pack(counted[:, group == i]) for i in found], pa.binary())})
 
     def answer(group: pa.Table) -> pa.Table:
         """What each part asked for, in the same order."""
         asked = [np.stack(_unpack(group["pairs"][i:i + 1])) for i in range(len(group))]
+        for steps in asked:
+            np.cumsum(steps[0], out=steps[0])
         totals = _add_up(np.concatenate(asked, axis=1))
         return pa.table({"part": group["part"], "group": group["group"], "counts": pa.array(
             [_pack(*totals[1:, np.searchsorted(totals[0], a[0])]) for a in asked], pa.binary())})
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary, counts = shared.value
+        texts = list(_words_of(part, vocabulary))
         pairs, totals = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
         if len(answers):
-            pairs = _rare_pairs(part, vocabulary)[0]
+            pairs = _rare_pairs(texts, vocabulary)[0]
             totals = np.empty((2, len(pairs)), np.int64)
             totals[:, np.argsort(group_of(pairs), kind="stable")] = _unpack(answers.sort_by("group")["counts"])
         scored = []
-        for ids, chosen, words, before, places in _words_of(part, vocabulary):
+        for ids, chosen, words, before, places in texts:
             rows = np.repeat(np.arange(len(ids)), np.diff(places))
-            _, same = np.unique((before << 32) + words, return_inverse=True)
+            different, same = np.unique((before << 32) + words, return_inverse=True)
+            found = np.searchsorted(pairs, different)
             _, once, n = np.unique((rows << 32) + same, return_index=True, return_counts=True)
             own = np.stack((n, _own_counts(rows, words)[once], _own_counts(rows, before)[once]))
             words, before, rows = words[once], before[once], rows[once]
             cells = vocabulary.cells(words, before)
             both = counts.cells[:, cells]
             rare = cells < 0
-            both[:, rare] = totals[:, np.searchsorted(pairs, (before[rare] << 32) + words[rare])]
+            both[:, rare] = totals[:, found[same[once[rare]]]]
             losses = n * counts.losses(words, before, both, own, chosen[rows])
             scored.append(pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.diff(places)), *(pa.array(np.bincount(rows, weights=x, minlength=len(ids))) for x in losses)],
