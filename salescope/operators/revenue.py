@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import euro_text, exact_mean, month_start, pct, ratio_round
 from salescope.operators.deals import last_stage_expr, lost_deals, won_deals
+from salescope.operators.quality import check_not_null
 from salescope.operators.staging import NEGOTIATION
 
 
@@ -43,12 +44,16 @@ def revenue_by_deal_type(deals: DataFrame) -> DataFrame:
 
 
 def format_report(report: DataFrame) -> DataFrame:
-    """Revenue by deal type as display text: ``€402,000`` totals, ``€12,967.74`` means."""
+    """Revenue by deal type as display text: ``€402,000`` totals, ``€12,967.74`` means.
+
+    Means are rounded once, from the exact quotient.
+    """
+    mean = ratio_round(F.col("total"), F.col("deals"), 2, half_even=True)
     return report.select(
         "deal_type",
         euro_text("total", 0).alias("total_revenue"),
         F.col("deals").cast("string").alias("deals"),
-        euro_text("avg_amount", 2).alias("avg_amount"),
+        euro_text(mean, 2).alias("avg_amount"),
     )
 
 
@@ -112,7 +117,7 @@ def dashboard_kpis(deals: DataFrame, stage: str = NEGOTIATION) -> DataFrame:
 
 def won_deals_missing_amount(deals: DataFrame) -> DataFrame:
     """Won deals without an amount (the won-amount audit)."""
-    return won_deals(deals).where(F.col("amount").isNull()).select("deal_id", "deal_name", "company_id")
+    return check_not_null(won_deals(deals), "amount").select("deal_id", "deal_name", "company_id")
 
 
 def lost_deals_with_won_time(deals: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from salescope.operators import revenue
 from salescope.operators.funnel import stage_entries
 from salescope.plans import inputs, marts, reports
 from tests.fixtures import write_tables
@@ -73,7 +75,6 @@ def test_cohort_retention_cut_off(spark, root):
 
 def test_strict_amount_fails_the_job(spark, root, tmp_path):
     from pyspark.errors import PySparkException
-    from pyspark.sql import functions as F
     from salescope.operators.staging import clean_deals
 
     raw = inputs.raw(spark, root, "deals").withColumn("amount", F.lit("12k"))  # made-up bad amount
@@ -161,7 +162,6 @@ def test_forecast_counts_months_without_revenue_as_history(spark):
 
 
 def test_long_chain_is_one_cluster(spark):
-    from pyspark.sql import functions as F
 
     from salescope.operators.clusters import connected_components
 
@@ -181,3 +181,12 @@ def test_stream_reads_a_folder_by_any_path(spark, tmp_path):
         run_until_caught_up(event_stream(spark, path), os.path.join(tmp_path, str(number)),
                             lambda batch, _: counts.append(batch.count()))
     assert counts == [13, 13, 13]
+
+
+def test_display_means_are_rounded_from_the_exact_quotient(spark):
+    rows = [("new", True, a) for a in ("0.125", "0.125", "0.125000001")] + [("old", True, "0.125"), ("none", True, None)]
+    deals = spark.createDataFrame(rows, "deal_type string, is_closed_won boolean, amount string").withColumn(
+        "amount", F.col("amount").cast("decimal(38,9)"))
+    shown = {r.deal_type: r.avg_amount for r in revenue.format_report(revenue.revenue_by_deal_type(deals)).collect()}
+    # Just above the middle goes up, the middle itself to the even digit.
+    assert shown == {"new": "€0.13", "old": "€0.12", "none": None}
