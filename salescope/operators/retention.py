@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import month_offset, month_start, pct
+from salescope.sources.sinks import stored
 
 
 def _as_of_month(as_of: dt.date | str | None) -> Column:
@@ -192,11 +193,11 @@ def events_with_cohort(timed: DataFrame, user_events: DataFrame,
                        horizon: int | None = None) -> DataFrame:
     """Every timed event tagged with its user's cohort month and month offset.
 
-    The per-user cohort table is joined to the events on ``user_id``; the
-    join is left to adaptive execution, whose skew handling splits the
-    partitions of very busy users. Events without a user skip the join.
+    The per-user cohort table is joined to the events on ``user_id``. It is
+    stored first: adaptive execution splits the partitions of very busy users only if
+    the other side of the join is a plain table. Events without a user skip the join.
     """
-    cohorts = user_cohorts(user_events)
+    cohorts = stored(user_cohorts(user_events))
     with_user = timed.where(F.col("user_id").isNotNull()).join(cohorts, "user_id", "left")
     no_user = timed.where(F.col("user_id").isNull()).withColumn(
         "cohort_month", F.lit(None).cast("date"))
