@@ -5,8 +5,8 @@ keeps its progress in a checkpoint under the shared warehouse, and writes
 each micro-batch with ``foreachBatch`` into its own ``batch_id=<n>`` folder.
 A micro-batch replayed after a failure overwrites exactly its own folder, so
 output is exactly-once; a stopped job restarted from its checkpoint resumes
-at the last committed batch. Readers resolve the batch folders into the
-current table (latest row per key, or a per-key reduction).
+at the last committed batch. Folders are merged as they grow in number, and readers
+take the latest rows of each key.
 
 Stateful work (de-duplication across batches, per-key minima, distinct
 users) is held in Spark's state store, keyed like the output, so each batch
@@ -17,6 +17,7 @@ state lives off-heap and on disk.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from salescope.functions import hour_start, month_start, parse_time
 from salescope.operators.quality import event_rejection_reason
 from salescope.sources import RAW_SCHEMAS, table_location, table_path
+from salescope.sources.sinks import stored
 
 SESSION_GAP_MINUTES = 30
 LATE_LIMIT_HOURS = 48
@@ -46,19 +48,50 @@ def event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
 
 
 class BatchFolders:
-    """A table written one micro-batch per folder; a replayed batch replaces its folder."""
+    """A table written one micro-batch per folder; a replayed batch replaces its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    A batch's rows replace all earlier rows with the same ``keys``. Folders merge like the digits of a binary
+    counter: every second batch's folder also takes over the folder before it, every fourth one the three
+    before it, and so on. After n batches the table lies in at most log2(n) + 1 folders, and no row was written more
+    often than that. Files are sorted by ``keys``, so a filter on the first key skips most of their pages.
+    Merged folders are kept, as a slow reader may still use them; delete them when no reader does.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        done = batch_id + 1
+        merged = [n for n in _folders_of(batch_id) if n >= (done & (done - 1))]
+        if merged:
+            now = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            df = self._latest(self._stored().where(F.col("batch_id").isin(merged)).unionByName(now))
+        df.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
+        """The current rows of every key."""
         try:
-            return self.spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.path)
+            rows = self._stored()
         except AnalysisException:
-            return self.spark.createDataFrame([], f"{self.schema}, batch_id BIGINT")
+            return self.spark.createDataFrame([], self.schema)
+        batches = 1 + max((int(n) for f in rows.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", f)), default=-1)
+        return self._latest(rows.where(F.col("batch_id").isin(_folders_of(batches))))
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.path)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("batch_id").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+
+
+def _folders_of(batches: int) -> list[int]:
+    """The folders that together hold the first ``batches`` batches, newest first."""
+    folders = []
+    while batches:
+        folders.append(batches - 1)
+        batches &= batches - 1
+    return folders
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -71,22 +104,15 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[D
     writer.start().awaitTermination()
 
 
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest batch for each key (an upsert resolved on read)."""
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop(
-        "_newest", "batch_id")
-
-
 # Version of each job's state and output layout. A checkpoint can only be
 # resumed by the logic that wrote it, so a change to a job's logic bumps its
 # version and the job starts over in a new folder instead of resuming.
 STATE_VERSIONS = {
-    "ingest_events": 2,
-    "hourly_event_counts": 3,
-    "monthly_active_by_org": 2,
-    "user_cohorts": 2,
-    "user_sessions": 2,
+    "ingest_events": 3,
+    "hourly_event_counts": 4,
+    "monthly_active_by_org": 3,
+    "user_cohorts": 3,
+    "user_sessions": 3,
 }
 
 
@@ -97,6 +123,7 @@ def _where(spark: SparkSession, root: str, job: str, *parts: str) -> str:
 CLEAN_SCHEMA = ("event_id STRING, event_name STRING, event_at TIMESTAMP_NTZ, user_id STRING, "
                 "organization_id STRING, received_at TIMESTAMP_NTZ")
 QUARANTINE_SCHEMA = "event_id STRING, received_at TIMESTAMP_NTZ, reason STRING"
+QUARANTINE_KEYS = ["event_id", "received_at"]
 
 
 def stream_ingest_events(spark: SparkSession, root: str,
@@ -112,15 +139,15 @@ def stream_ingest_events(spark: SparkSession, root: str,
     job = "ingest_events"
     raw = event_stream(spark, root, max_files_per_trigger).withColumn("reason", event_rejection_reason())
 
-    quarantine = BatchFolders(spark, _where(spark, root, job, "quarantine"), QUARANTINE_SCHEMA)
+    quarantine = BatchFolders(spark, _where(spark, root, job, "quarantine"), QUARANTINE_SCHEMA, QUARANTINE_KEYS)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("reason").isNotNull()).select("event_id", "received_at", "reason")
-        quarantine.write(rows.dropDuplicates(["event_id", "received_at"]), batch_id)
+        quarantine.write(rows.dropDuplicates(QUARANTINE_KEYS), batch_id)
 
     run_until_caught_up(raw, _where(spark, root, job, "quarantine_checkpoint"), write_quarantine)
 
-    clean = BatchFolders(spark, _where(spark, root, job, "clean"), CLEAN_SCHEMA)
+    clean = BatchFolders(spark, _where(spark, root, job, "clean"), CLEAN_SCHEMA, ["event_id"])
     first = F.min(F.struct("received_at", "event_timestamp", "event_name", "user_id", "organization_id"))
     earliest = raw.where(F.col("reason").isNull()).groupBy("event_id").agg(first.alias("r"))
 
@@ -132,13 +159,13 @@ def stream_ingest_events(spark: SparkSession, root: str,
             F.col("r.received_at").alias("received_at")), batch_id)
 
     run_until_caught_up(earliest, _where(spark, root, job, "clean_checkpoint"), write_clean, "update")
-    return _latest_per_key(clean.read(), ["event_id"])
+    return clean.read()
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows the ingest stream rejected, one per (event_id, received_at)."""
-    q = BatchFolders(spark, _where(spark, root, "ingest_events", "quarantine"), QUARANTINE_SCHEMA)
-    return q.read().drop("batch_id").dropDuplicates(["event_id", "received_at"])
+    return BatchFolders(
+        spark, _where(spark, root, "ingest_events", "quarantine"), QUARANTINE_SCHEMA, QUARANTINE_KEYS).read()
 
 
 def stream_hourly_event_counts(spark: SparkSession, root: str,
@@ -167,10 +194,10 @@ def stream_hourly_event_counts(spark: SparkSession, root: str,
         hour_start("event_at").alias("hour_start"), "event_name"
     ).agg(F.count(F.lit(1)).alias("events"))
     out = BatchFolders(spark, _where(spark, root, job, "counts"),
-                       "hour_start TIMESTAMP_NTZ, event_name STRING, events BIGINT")
+                       "hour_start TIMESTAMP_NTZ, event_name STRING, events BIGINT", ["hour_start", "event_name"])
     run_until_caught_up(counts, _where(spark, root, job, "checkpoint"),
                         lambda b, i: out.write(b, i), "update")
-    return _latest_per_key(out.read(), ["hour_start", "event_name"])
+    return out.read()
 
 
 def stream_monthly_active_by_org(spark: SparkSession, root: str,
@@ -191,10 +218,10 @@ def stream_monthly_active_by_org(spark: SparkSession, root: str,
     )
     counts = firsts.groupBy("organization_id", "month").agg(F.count(F.lit(1)).alias("active_users"))
     out = BatchFolders(spark, _where(spark, root, job, "counts"),
-                       "organization_id STRING, month DATE, active_users BIGINT")
+                       "organization_id STRING, month DATE, active_users BIGINT", ["organization_id", "month"])
     run_until_caught_up(counts, _where(spark, root, job, "checkpoint"),
                         lambda b, i: out.write(b, i), "update")
-    return _latest_per_key(out.read(), ["organization_id", "month"])
+    return out.read()
 
 
 def stream_user_cohorts(spark: SparkSession, root: str,
@@ -208,12 +235,12 @@ def stream_user_cohorts(spark: SparkSession, root: str,
         .where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
         .groupBy("user_id").agg(F.min("event_at").alias("first_at"))
     )
-    out = BatchFolders(spark, _where(spark, root, job, "cohorts"), "user_id STRING, cohort_month DATE")
+    out = BatchFolders(spark, _where(spark, root, job, "cohorts"), "user_id STRING, cohort_month DATE", ["user_id"])
     run_until_caught_up(
         firsts, _where(spark, root, job, "checkpoint"),
         lambda b, i: out.write(b.select("user_id", month_start("first_at").alias("cohort_month")), i),
         "update")
-    return _latest_per_key(out.read(), ["user_id"])
+    return out.read()
 
 
 def minute_index(c: str | Column) -> Column:
@@ -241,6 +268,16 @@ def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
        bucket, are chained in time order per user; the sessions in between
        are already complete and keep to their bucket.
     """
+    return _joined_sessions(_local_sessions(events, gap_minutes), gap_minutes)
+
+
+def _bucket(gap_minutes: int) -> Column:
+    """Number of the time bucket that ``event_at`` lies in."""
+    return F.floor(minute_index("event_at") / max(60, gap_minutes))
+
+
+def _local_sessions(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """``user_id, _bucket, session_start, session_end, events``: sessions as if each time bucket stood alone."""
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
     width = max(60, gap_minutes)
@@ -254,12 +291,16 @@ def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
             F.struct(F.col("_lo").alias("event_at"), F.col("_n").alias("_n")),
             F.struct(F.col("_hi").alias("event_at"), F.lit(0).cast("bigint").alias("_n")),
         )))
-    local = points.groupBy(
+    return points.groupBy(
         "user_id", "_bucket", F.session_window("event_at", f"{gap_minutes} minutes")
     ).agg(
         F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
         F.sum("_n").alias("events"),
     ).drop("session_window")
+
+
+def _joined_sessions(local: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from local ones, joined across the edges of their time buckets."""
     in_bucket = Window.partitionBy("user_id", "_bucket")
     edge = ((F.col("session_start") == F.min("session_start").over(in_bucket))
             | (F.col("session_end") == F.max("session_end").over(in_bucket)))
@@ -282,32 +323,42 @@ def stream_user_sessions(spark: SparkSession, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user sessions (gaps of at most 30 minutes) kept current as events stream in.
 
-    Each batch appends its distinct events to the session event store, then
-    recomputes the sessions of only the users that batch touched, so a late
-    event merges or splits exactly the sessions it affects. The current
-    sessions of a user are those of the newest batch that touched them.
+    Kept are sessions within each hour of each user; they are joined across hours when read. A batch works out
+    anew only the users' hours in which its events lie, and reads only the stored events of those days, so a
+    batch costs no more after years of history. The earliest delivery of an event decides its user and time. State
+    remembers where other deliveries had put the event, and the event is taken out there.
     """
     job = "user_sessions"
     at = parse_time("event_timestamp")
-    rows = (
+    events = (
         event_stream(spark, root, max_files_per_trigger)
         .select("event_id", "user_id", at.alias("event_at"), "received_at")
         .where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
+        .groupBy("event_id").agg(
+            F.min(F.struct("received_at", "event_at", "user_id")).alias("first"),
+            F.collect_set(F.struct("user_id", "event_at")).alias("places"))
     )
-    store = BatchFolders(spark, _where(spark, root, job, "events"),
-                         "event_id STRING, user_id STRING, event_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ")
-    out = BatchFolders(spark, _where(spark, root, job, "sessions"),
-                       "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, events BIGINT")
+    store = BatchFolders(
+        spark, _where(spark, root, job, "events"),
+        "day DATE, user_id STRING, event_at TIMESTAMP_NTZ, event_id STRING, counts BOOLEAN",
+        ["day", "user_id", "event_at", "event_id"])
+    out = BatchFolders(
+        spark, _where(spark, root, job, "sessions"),
+        "user_id STRING, _bucket BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, events BIGINT",
+        ["user_id", "_bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.dropDuplicates(["event_id", "received_at"]), batch_id)
-        touched = batch.select("user_id").distinct()
-        known = store.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
-        # The earliest delivery of each event decides its user and time.
-        first = F.min(F.struct("received_at", "event_at", "user_id"))
-        events = (known.join(touched, "user_id", "left_semi").groupBy("event_id").agg(first.alias("r"))
-                  .select("r.user_id", "r.event_at"))
-        out.write(sessions_of(events), batch_id)
-
-    run_until_caught_up(rows, _where(spark, root, job, "checkpoint"), handle)
-    return _latest_per_key(out.read(), ["user_id"])
+        placed = stored(batch.select("event_id", "first", F.inline("places")).select(
+            F.col("event_at").cast("date").alias("day"), "user_id", "event_at", "event_id",
+            ((F.col("user_id") == F.col("first.user_id")) & (F.col("event_at") == F.col("first.event_at"))).alias("counts")))
+        store.write(placed, batch_id)
+        hours = placed.select("user_id", _bucket(SESSION_GAP_MINUTES).alias("_bucket")).distinct()
+        # Calendar days: a few thousand at most, however many events there are.
+        days = [row.day for row in placed.select("day").distinct().collect()]
+        known = store.read().where(F.col("day").isin(days)).where("counts")
+        known = known.withColumn("_bucket", _bucket(SESSION_GAP_MINUTES)).join(hours, ["user_id", "_bucket"], "left_semi")
+        # An hour that has lost its last event gets a row without a session.
+        out.write(hours.join(_local_sessions(known, SESSION_GAP_MINUTES), ["user_id", "_bucket"], "left"), batch_id)
+
+    run_until_caught_up(events, _where(spark, root, job, "checkpoint"), handle, "update")
+    return _joined_sessions(out.read().where("session_start IS NOT NULL"), SESSION_GAP_MINUTES)

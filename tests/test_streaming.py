@@ -5,8 +5,10 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from salescope.plans import reports
 from salescope.sources import warehouse
@@ -51,3 +53,57 @@ def test_rerun_after_completion_is_stable(spark, data_dir, shuffled_root):
     again = streams.stream_user_cohorts(spark, shuffled_root, max_files_per_trigger=2).collect()
     assert_same_rows(first, again, ["user_id", "cohort_month"])
     assert warehouse(spark, shuffled_root).endswith(tuple("0123456789abcdef"))
+
+
+JOBS = ["stream_user_cohorts", "stream_monthly_active_by_org", "stream_user_sessions", "stream_hourly_event_counts",
+        "stream_ingest_events"]
+
+
+@pytest.fixture
+def growing_root(data_dir):
+    """The small event table in 5 files of shuffled rows, with made-up earlier deliveries that name another user."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "backend_events.parquet"))
+    again = table.slice(0, 200)
+    moved = again.set_column(again.schema.get_field_index("user_id"), "user_id", pa.array(
+        [None if u is None else "someone else" for u in again["user_id"].to_pylist()], again.schema.field("user_id").type))
+    table = pa.concat_tables([table, moved.set_column(
+        moved.schema.get_field_index("received_at"), moved.schema.field("received_at"),
+        pa.array([t.replace(year=2001) for t in moved["received_at"].to_pylist()], moved.schema.field("received_at").type))])
+    rows = list(range(table.num_rows))
+    random.Random(3).shuffle(rows)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "backend_events.parquet")
+    os.makedirs(folder)
+    for i in range(5):
+        pq.write_table(table.take(rows[i::5]), os.path.join(folder, f"part-{i}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stopped_stream_goes_on(spark, growing_root, monkeypatch, name):
+    """A stream that stops while it writes its fourth batch gives the same rows after a second start."""
+    job, write = getattr(streams, name), streams.BatchFolders.write
+
+    def stop(table, df, batch_id):
+        write(table, df, batch_id)
+        if batch_id == 3:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streams.BatchFolders, "write", stop)
+        with pytest.raises(StreamingQueryException):
+            job(spark, growing_root, max_files_per_trigger=1)
+    resumed = job(spark, growing_root, max_files_per_trigger=1)
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pq.read_table(os.path.join(growing_root, "backend_events.parquet")),
+                   os.path.join(copy, "backend_events.parquet"))
+    assert_same_rows(resumed.collect(), job(spark, copy).collect(), resumed.columns)
+
+
+def test_many_batches_lie_in_few_folders(spark, tmp_path):
+    table = streams.BatchFolders(spark, str(tmp_path / "t"), "k BIGINT, v BIGINT", ["k"])
+    for n in range(11):
+        table.write(spark.createDataFrame([(n % 4, n), (100 + n, n)], "k long, v long"), n)
+    expected = {0: 8, 1: 9, 2: 10, 3: 7} | {100 + n: n for n in range(11)}
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    assert streams._folders_of(11) == [10, 9, 7]
