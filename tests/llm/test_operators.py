@@ -350,6 +350,30 @@ def test_url_filter(spark):
     assert url_filter.filter_urls(pages.limit(0), out.select("host", "path", "verdict")).count() == 0
 
 
+def test_urls_match_a_plain_search_of_the_rules(spark):
+    rng = random.Random(5)
+    label = lambda: rng.choice(["a", "b", "C", ""])
+    rules = {(".".join(label().lower() for _ in range(rng.randint(1, 3))), rng.choice(["", "/", "/x", "/x/", "/y/z"])):
+             rng.choice(["allow", "block"]) for _ in range(40)}
+    urls = [f"http://{'.'.join(label() for _ in range(rng.randint(1, 5)))}{rng.choice(['', '/', '/x', '/x/y', '/y/z?q', '#f'])}"
+            for _ in range(400)]
+    urls += [None, "", "no scheme", "http://" + "a." * 20_000 + "b/x/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = url_filter.filter_urls(pages, spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string"))
+
+    def judge(url):
+        host, path = "", ""
+        if url and "://" in url:
+            host, path = re.match(r"([^/?#]*)([^?#]*)", url.split("://", 1)[1]).groups()
+            host = host.lower()
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items()
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    got = {r.page_id: (r.rule, r.verdict) for r in out.collect()}
+    assert got == {i: judge(u) for i, u in enumerate(urls)}
+
+
 def test_passages_in_other_scripts_and_short_items(spark):
     # Made-up questions and copies of them.
     items = [(1, "Who wrote it?"), (2, "\"What's the well-known rule\" - asked the boy, and nobody knew it"),
