@@ -15,6 +15,7 @@ from salescope.functions.columns import (
     parse_time_typed,
     pct,
     ratio_round,
+    spread,
     strict_amount,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "parse_time_typed",
     "pct",
     "ratio_round",
+    "spread",
     "strict_amount",
 ]

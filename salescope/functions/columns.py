@@ -97,6 +97,14 @@ def exact(c: str | Column) -> Column:
     return col_of(c).cast("decimal(20,0)")
 
 
+def spread(key: str, row: str) -> Column:
+    """A second join key that deals rows without a ``key`` to many tasks by ``row``; 0 where there is a ``key``.
+
+    Such rows match nothing, yet a join on ``key`` alone would send them all to one task.
+    """
+    return F.when(F.col(key).isNull(), F.xxhash64(row)).otherwise(F.lit(0).cast("bigint"))
+
+
 def pct(numerator: str | Column, denominator: str | Column, places: int,
         half_even: bool = False) -> Column:
     """``100 * n / d`` rounded from the exact quotient; NULL when ``d`` is 0.

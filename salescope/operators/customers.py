@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import pct, ratio_round
+from salescope.functions import pct, ratio_round, spread
 from salescope.operators.deals import won_deals
 from salescope.operators.quality import normalized_text
+from salescope.sources.sinks import stored
 
 COMPANY_COLUMNS = (
     "company_id", "company_name", "domain", "industry", "country",
@@ -100,19 +101,19 @@ def contact_lifecycle_mix(companies: DataFrame, deals: DataFrame, contacts: Data
     after folding is NULL. ``contacts`` counts distinct contact ids and
     ``spellings`` the distinct raw stage texts folded into the stage.
 
-    Contacts are reduced to distinct (company, stage, spelling, contact)
-    rows before they meet the one-row-per-company flags; the join is left
-    to adaptive execution, which splits a very large company's partition.
+    Contacts without a company key are spread over all tasks. The
+    one-row-per-company flags are stored before the join, as adaptive execution splits a
+    very large company's contacts only if the other side is a plain table.
     """
     stage = F.nullif(normalized_text("lifecycle_stage"), F.lit(""))
     rows = contacts.select(
         "company_id", stage.alias("lifecycle_stage"), F.col("lifecycle_stage").alias("_raw"), "contact_id",
-    ).distinct()
+        spread("company_id", "contact_id").alias("_lone"))
     won = (won_deals(deals).where(F.col("company_id").isNotNull()).select("company_id").distinct()
            .withColumn("_won", F.lit(True)))
     flags = (companies.where(F.col("company_id").isNotNull()).select("company_id").distinct()
              .join(won, "company_id", "left").withColumn("_known", F.lit(True)))
-    tagged = rows.join(flags, "company_id", "left")
+    tagged = rows.join(stored(flags).withColumn("_lone", spread("company_id", "company_id")), ["company_id", "_lone"], "left")
     group = (F.when(F.col("_won").isNotNull(), F.lit("customer"))
              .when(F.col("_known").isNotNull(), F.lit("prospect")).otherwise(F.lit("unknown")))
     return tagged.groupBy("lifecycle_stage", group.alias("company_group")).agg(

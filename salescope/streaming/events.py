@@ -319,6 +319,18 @@ def _joined_sessions(local: DataFrame, gap_minutes: int) -> DataFrame:
     ).select("user_id", "session_start", "session_end", "events")
 
 
+def _among_days(placed: DataFrame) -> Column:
+    """Whether ``day`` may be one of the days in ``placed``, as a filter that Parquet files can be skipped by.
+
+    Files are skipped by up to ten single values; more days are given as the range they span.
+    """
+    days = sorted(row.day for row in placed.select("day").distinct().limit(11).collect())
+    if 0 < len(days) <= 10:
+        return F.col("day").isin(days)
+    first, last = placed.agg(F.min("day"), F.max("day")).first()
+    return F.col("day").between(F.lit(first), F.lit(last))
+
+
 def stream_user_sessions(spark: SparkSession, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user sessions (gaps of at most 30 minutes) kept current as events stream in.
@@ -353,9 +365,7 @@ def stream_user_sessions(spark: SparkSession, root: str,
             ((F.col("user_id") == F.col("first.user_id")) & (F.col("event_at") == F.col("first.event_at"))).alias("counts")))
         store.write(placed, batch_id)
         hours = placed.select("user_id", _bucket(SESSION_GAP_MINUTES).alias("_bucket")).distinct()
-        # Calendar days: a few thousand at most, however many events there are.
-        days = [row.day for row in placed.select("day").distinct().collect()]
-        known = store.read().where(F.col("day").isin(days)).where("counts")
+        known = store.read().where(_among_days(placed)).where("counts")
         known = known.withColumn("_bucket", _bucket(SESSION_GAP_MINUTES)).join(hours, ["user_id", "_bucket"], "left_semi")
         # An hour that has lost its last event gets a row without a session.
         out.write(hours.join(_local_sessions(known, SESSION_GAP_MINUTES), ["user_id", "_bucket"], "left"), batch_id)
