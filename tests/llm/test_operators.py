@@ -267,6 +267,27 @@ def test_mixture(docs, rows, empty):
     assert sum(len(WORD.findall(r.text or "")) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_shares_of_sources(spark):
+    """Targets against a plain loop that shares the excess of full sources until none is left."""
+    rng = random.Random(8)
+    for _ in range(4):
+        sizes = {s: rng.choice([0, 1, 10, 500, 20_000]) for s in rng.sample(["a", "b", "B", "z", "\u00e9", "", None], 5)}
+        weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [1, 2, 3, 1, 2]))
+        expected, left = {}, sum(sizes.values())
+        while True:
+            open_ = [s for s in sizes if s not in expected]
+            share = {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+            full = [s for s in open_ if share[s] >= 3 * sizes[s]]
+            if not full:
+                break
+            expected |= {s: 3 * sizes[s] for s in full}
+            left -= sum(3 * sizes[s] for s in full)
+        expected |= share
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(table, (1, 2, 3), 3).collect()}
+        assert got == {s: pytest.approx(t) for s, t in expected.items()}
+
+
 def test_shards(docs, rows, empty):
     out = sharding.assign_shards(docs, 8).collect()
     places = sorted((r.shard, r.slot) for r in out)
