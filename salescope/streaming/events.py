@@ -27,7 +27,6 @@ from pyspark.sql.utils import AnalysisException
 from salescope.functions import hour_start, month_start, parse_time
 from salescope.operators.quality import event_rejection_reason
 from salescope.sources import RAW_SCHEMAS, table_location, table_path
-from salescope.sources.sinks import stored
 
 SESSION_GAP_MINUTES = 30
 LATE_LIMIT_HOURS = 48
@@ -75,7 +74,13 @@ class BatchFolders:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
         batches = 1 + max((int(n) for f in rows.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", f)), default=-1)
-        return self._latest(rows.where(F.col("batch_id").isin(_folders_of(batches))))
+        folders = _folders_of(batches)
+        # A single folder holds each key's latest rows only.
+        return self.folder(folders[0]) if len(folders) == 1 else self._latest(rows.where(F.col("batch_id").isin(folders)))
+
+    def folder(self, batch_id: int) -> DataFrame:
+        """The rows in the folder of one batch: its own and those of the folders merged into it."""
+        return self._stored().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.path)
@@ -112,7 +117,7 @@ STATE_VERSIONS = {
     "hourly_event_counts": 4,
     "monthly_active_by_org": 3,
     "user_cohorts": 3,
-    "user_sessions": 3,
+    "user_sessions": 4,
 }
 
 
@@ -253,67 +258,36 @@ def minute_index(c: str | Column) -> Column:
 def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions from ``user_id, event_at``: a new one starts after a gap over ``gap_minutes``.
 
-    A gap of exactly ``gap_minutes`` stays in the session and equal times
-    never split. The work is spread so that a user with a large share of
-    all events costs no more per task than a quiet one:
-
-    1. Events of one user and minute are always in one session (they are
-       less than a minute apart), so a partial aggregate reduces them to
-       their first and last time and a count before anything shuffles.
-    2. Spark's ``session_window`` builds local sessions per user and time
-       bucket (buckets at least as wide as the gap, so only neighbouring
-       buckets can share a session); the shuffle is on (user, bucket).
-    3. Only the first and last local session of each bucket can continue
-       across a bucket edge. Those edge sessions, at most two per user and
-       bucket, are chained in time order per user; the sessions in between
-       are already complete and keep to their bucket.
+    A gap of exactly ``gap_minutes`` stays in the session and equal times never split. Time is cut into slots as
+    long as the gap, so events of one user and slot are always in one session. A partial aggregate reduces them to
+    their first and last time and a count before anything shuffles; only these are chained in time order per user.
+    So a user with a large share of all events costs no more per task than one with an event in every slot.
     """
-    return _joined_sessions(_local_sessions(events, gap_minutes), gap_minutes)
-
+    slots = events.groupBy("user_id", _slot(gap_minutes)).agg(*_slot_session("event_at"))
+    return _joined_sessions(slots, gap_minutes)
 
-def _bucket(gap_minutes: int) -> Column:
-    """Number of the time bucket that ``event_at`` lies in."""
-    return F.floor(minute_index("event_at") / max(60, gap_minutes))
 
-
-def _local_sessions(events: DataFrame, gap_minutes: int) -> DataFrame:
-    """``user_id, _bucket, session_start, session_end, events``: sessions as if each time bucket stood alone."""
+def _slot(gap_minutes: int) -> Column:
+    """Number of the time slot that ``event_at`` lies in."""
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
-    width = max(60, gap_minutes)
-    minute = minute_index("event_at")
-    per_minute = events.groupBy("user_id", minute.alias("_minute")).agg(
-        F.min("event_at").alias("_lo"), F.max("event_at").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"))
-    points = per_minute.select(
-        "user_id", F.floor(F.col("_minute") / width).alias("_bucket"),
-        F.inline(F.array(
-            F.struct(F.col("_lo").alias("event_at"), F.col("_n").alias("_n")),
-            F.struct(F.col("_hi").alias("event_at"), F.lit(0).cast("bigint").alias("_n")),
-        )))
-    return points.groupBy(
-        "user_id", "_bucket", F.session_window("event_at", f"{gap_minutes} minutes")
-    ).agg(
-        F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
-        F.sum("_n").alias("events"),
-    ).drop("session_window")
-
-
-def _joined_sessions(local: DataFrame, gap_minutes: int) -> DataFrame:
-    """Sessions from local ones, joined across the edges of their time buckets."""
-    in_bucket = Window.partitionBy("user_id", "_bucket")
-    edge = ((F.col("session_start") == F.min("session_start").over(in_bucket))
-            | (F.col("session_end") == F.max("session_end").over(in_bucket)))
-    # Edge sessions of a user share one lane and are chained in time order;
-    # sessions inside a bucket keep their bucket's lane and stay as they are.
-    laned = local.withColumn("_lane", F.when(edge, F.lit(-1)).otherwise(F.col("_bucket")))
-    by_time = Window.partitionBy("user_id", "_lane").orderBy("session_start")
+    return F.floor(minute_index("event_at") / gap_minutes).alias("slot")
+
+
+def _slot_session(at: str | Column) -> list[Column]:
+    """The session of a user's events in one slot; its times are NULL if no ``at`` is filled."""
+    return [F.min(at).alias("session_start"), F.max(at).alias("session_end"), F.count(at).alias("events")]
+
+
+def _joined_sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from those of single slots, joined across the edges of slots."""
+    by_time = Window.partitionBy("user_id").orderBy("session_start")
     prev_end = F.lag("session_end").over(by_time)
     starts = F.when(prev_end.isNull() | (
         prev_end + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES") < F.col("session_start")), 1).otherwise(0)
-    chained = laned.withColumn("_new", starts).withColumn(
+    chained = slots.where("session_start IS NOT NULL").withColumn("_new", starts).withColumn(
         "_chain", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return chained.groupBy("user_id", "_lane", "_chain").agg(
+    return chained.groupBy("user_id", "_chain").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),
     ).select("user_id", "session_start", "session_end", "events")
@@ -335,8 +309,8 @@ def stream_user_sessions(spark: SparkSession, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user sessions (gaps of at most 30 minutes) kept current as events stream in.
 
-    Kept are sessions within each hour of each user; they are joined across hours when read. A batch works out
-    anew only the users' hours in which its events lie, and reads only the stored events of those days, so a
+    Kept is the session within each half-hour slot of each user; they are joined across slots when read. A batch works
+    out anew only the users' slots in which its events lie, and reads only the stored events of those days, so a
     batch costs no more after years of history. The earliest delivery of an event decides its user and time. State
     remembers where other deliveries had put the event, and the event is taken out there.
     """
@@ -352,23 +326,23 @@ def stream_user_sessions(spark: SparkSession, root: str,
     )
     store = BatchFolders(
         spark, _where(spark, root, job, "events"),
-        "day DATE, user_id STRING, event_at TIMESTAMP_NTZ, event_id STRING, counts BOOLEAN",
+        "day DATE, user_id STRING, event_at TIMESTAMP_NTZ, event_id STRING, counts BOOLEAN, written_by BIGINT",
         ["day", "user_id", "event_at", "event_id"])
     out = BatchFolders(
         spark, _where(spark, root, job, "sessions"),
-        "user_id STRING, _bucket BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, events BIGINT",
-        ["user_id", "_bucket"])
+        "user_id STRING, slot BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, events BIGINT",
+        ["user_id", "slot"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = stored(batch.select("event_id", "first", F.inline("places")).select(
+        store.write(batch.select("event_id", "first", F.inline("places")).select(
             F.col("event_at").cast("date").alias("day"), "user_id", "event_at", "event_id",
-            ((F.col("user_id") == F.col("first.user_id")) & (F.col("event_at") == F.col("first.event_at"))).alias("counts")))
-        store.write(placed, batch_id)
-        hours = placed.select("user_id", _bucket(SESSION_GAP_MINUTES).alias("_bucket")).distinct()
-        known = store.read().where(_among_days(placed)).where("counts")
-        known = known.withColumn("_bucket", _bucket(SESSION_GAP_MINUTES)).join(hours, ["user_id", "_bucket"], "left_semi")
-        # An hour that has lost its last event gets a row without a session.
-        out.write(hours.join(_local_sessions(known, SESSION_GAP_MINUTES), ["user_id", "_bucket"], "left"), batch_id)
+            ((F.col("user_id") == F.col("first.user_id")) & (F.col("event_at") == F.col("first.event_at"))).alias("counts"),
+            F.lit(batch_id).cast("bigint").alias("written_by")), batch_id)
+        placed = store.folder(batch_id).where(F.col("written_by") == batch_id)
+        # A slot that has lost its last event gets a row without a session.
+        slots = store.read().where(_among_days(placed)).groupBy("user_id", _slot(SESSION_GAP_MINUTES)).agg(
+            *_slot_session(F.when(F.col("counts"), F.col("event_at"))), F.max("written_by").alias("written_by"))
+        out.write(slots.where(F.col("written_by") == batch_id).drop("written_by"), batch_id)
 
     run_until_caught_up(events, _where(spark, root, job, "checkpoint"), handle, "update")
-    return _joined_sessions(out.read().where("session_start IS NOT NULL"), SESSION_GAP_MINUTES)
+    return _joined_sessions(out.read(), SESSION_GAP_MINUTES)

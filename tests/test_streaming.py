@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer whatever the split and order of the input files,
 and a rerun after completion changes nothing."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -107,3 +108,27 @@ def test_many_batches_lie_in_few_folders(spark, tmp_path):
     expected = {0: 8, 1: 9, 2: 10, 3: 7} | {100 + n: n for n in range(11)}
     assert {r.k: r.v for r in table.read().collect()} == expected
     assert streams._folders_of(11) == [10, 9, 7]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_sessions_shuffle_events_once_and_then_slots(spark, tmp_path):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 2, 28, 23)
+    rows = [(f"u{rng.randrange(3)}", start + dt.timedelta(seconds=rng.randrange(200_000))) for _ in range(900)]
+    events = spark.createDataFrame(rows, "user_id string, event_at timestamp_ntz")
+    for gap in (1, 7, 30, 90):
+        sessions = streams.sessions_of(events, gap)
+        assert _shuffles(sessions) == 2
+        expected = []
+        for user, at in sorted(rows):
+            if expected and expected[-1][0] == user and at - expected[-1][2] <= dt.timedelta(minutes=gap):
+                expected[-1][2:] = at, expected[-1][3] + 1
+            else:
+                expected.append([user, at, at, 1])
+        assert sorted(map(list, sessions.collect())) == expected
+    table = streams.BatchFolders(spark, str(tmp_path / "t"), "user_id STRING, event_at TIMESTAMP_NTZ", ["user_id", "event_at"])
+    table.write(events.distinct(), 0)
+    assert _shuffles(table.read()) == 0 and table.read().count() == len(set(rows))
