@@ -32,33 +32,41 @@ def paths_before_leaving(weeks: DataFrame, share: float = 0.1) -> DataFrame:
 
     Paths grow by one action a round, as in PrefixSpan: of each user and path only the earliest moment at which the path is
     complete is kept, and from there the next moment of every action is known. Only paths that are common enough are grown.
-    So a round is one join on user and moment, which spreads even a very busy user over many tasks.
+    So a round is one join on user and moment, which spreads even a very busy user over many tasks. Users and moments are
+    numbered first, as every round shuffles them.
     """
     weeks = stored(weeks)
     users = {r.has_left: r.n for r in weeks.groupBy("has_left").agg(F.count_distinct("user_id").alias("n")).collect()}
     left, stayed = users.get(True, 0), users.get(False, 0)
     least = share * left
-    result = "path string, length bigint, left_users bigint, left_pct double, stayed_users bigint, stayed_pct double"
+    nothing = weeks.sparkSession.createDataFrame(
+        [], "path string, length bigint, left_users bigint, left_pct double, stayed_users bigint, stayed_pct double")
     if not left:
-        return weeks.sparkSession.createDataFrame([], result)
+        return nothing
 
     def common(steps: DataFrame) -> DataFrame:
         counts = steps.groupBy("path").agg(F.count_if("has_left").alias("left_users"), F.count_if(~F.col("has_left")).alias("stayed_users"))
         return stored(counts.where(F.col("left_users") >= least))
 
-    first = stored(weeks.select("user_id", "has_left", "event_at", F.explode("names").alias("path")).groupBy(
-        "user_id", "has_left", "path").agg(F.min("event_at").alias("event_at")))
-    found = [common(first)]
+    found = [common(weeks.select("user_id", "has_left", F.explode("names").alias("path")).distinct())]
     names = sorted(r.path for r in found[0].collect())
-    later = Window.partitionBy("user_id").orderBy(F.desc("event_at")).rowsBetween(Window.unboundedPreceding, -1)
-    following = stored(weeks.select("user_id", "event_at", F.array(*[
-        F.struct(F.lit(n).alias("name"), F.min(F.when(F.array_contains("names", n), F.col("event_at"))).over(later).alias("at"))
-        for n in names]).alias("following")))
-    steps = first.join(found[0].select("path"), "path", "left_semi")
+    if not names:
+        return nothing
+    # A user's number is that of their last row; their moments are numbered from the last one backwards.
+    backwards = Window.partitionBy("user_id").orderBy(F.desc("event_at"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = weeks.withColumn("row", F.monotonically_increasing_id()).withColumns({
+        "user": F.first("row").over(backwards), "moment": F.row_number().over(backwards)})
+    moments = stored(numbered.select("user", "moment", "has_left", "names", F.array(*[
+        F.max(F.when(F.array_contains("names", n), F.col("moment"))).over(later) for n in names]).alias("following")))
+    following = moments.select("user", "moment", "following")
+    name = F.array(*[F.lit(n) for n in names])[F.col("name")]
+    steps = moments.select("user", "has_left", "moment", F.explode("names").alias("path")).join(
+        found[0].select("path"), "path", "left_semi").groupBy("user", "has_left", "path").agg(F.max("moment").alias("moment"))
     while True:
-        grown = steps.join(following, ["user_id", "event_at"]).select("user_id", "has_left", "path", F.inline("following")).where(
-            "at is not null")
-        steps = stored(grown.select("user_id", "has_left", F.concat_ws(" > ", "path", "name").alias("path"), F.col("at").alias("event_at")))
+        grown = steps.join(following, ["user", "moment"]).select(
+            "user", "has_left", "path", F.posexplode("following").alias("name", "moment")).where("moment is not null")
+        steps = stored(grown.select("user", "has_left", F.concat_ws(" > ", "path", name).alias("path"), "moment"))
         counts = common(steps)
         if counts.isEmpty():
             break

@@ -160,6 +160,26 @@ def test_paths_equal_plain_search(spark):
     assert leaving.paths_before_leaving(leaving.last_weeks(table.where("user_id = 'u_now'"))).collect() == []
 
 
+def test_path_rounds_join_short_rows(spark, monkeypatch):
+    start, kept, store = dt.datetime(2024, 1, 1), [], leaving.stored
+    monkeypatch.setattr(leaving, "stored", lambda df: kept.append(df.dtypes) or store(df))
+    events = [(f"u{user}", start + dt.timedelta(hours=hour), name) for user in range(12) for hour, name in enumerate("aba")]
+    events.append(("u_now", start + dt.timedelta(days=60), "a"))
+    table = spark.createDataFrame(events, "user_id string, event_at timestamp_ntz, event_name string")
+    paths = {r.path: r.left_users for r in leaving.paths_before_leaving(leaving.last_weeks(table)).collect()}
+    assert paths == dict.fromkeys(["a", "b", "a > a", "a > b", "b > a", "a > b > a"], 12)
+    joined = [dict(types) for types in kept if "following" in dict(types) or "moment" in dict(types)]
+    assert joined and all(types["user"] == "bigint" and types["moment"] == "int" for types in joined)
+    assert {types["following"] for types in joined if "following" in types} == {"array<int>"}
+
+
+def test_no_paths_if_no_action_is_common(spark):
+    start = dt.datetime(2024, 1, 1)
+    events = [(f"u{user}", start, f"action {user}") for user in range(11)] + [("u_now", start + dt.timedelta(days=60), "a")]
+    table = spark.createDataFrame(events, "user_id string, event_at timestamp_ntz, event_name string")
+    assert leaving.paths_before_leaving(leaving.last_weeks(table)).collect() == []
+
+
 def test_all_kinds_of_slips_in_names(spark):
     names = ["Acme", " acme ", "cme", "acm", "acmee", "amce", "caem", "ácme", "bcme", "a", "b", "ab", "ba", "", None, "aab", "abb"]
     rows = [(i, n, None, None, None, None, None) for i, n in enumerate(names)]
