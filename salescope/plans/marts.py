import_csv_exports: hold one short row per distinct value when profiling

Symptom: Profiling imported tables spilled to disk, because a task held every distinct value in a row as wide as its whole table.
Evidence: Over 9.0 million events with 2 GB of memory for six tasks, 773 MB went to disk (10,944 MB in memory); the distinct counts held one row per value with a place for each column and eight counters.
Fix: Each value is now a row of its own with the number of its column, its text or time, and one counter; the table is still read once and every figure is the same.
Effect: at 1 GB of input CPU 1790 -> 1009 s, shuffle 2.01 -> 2.11 GB, spill 1.22 -> 0.00 GB, read 8.66 -> 8.66 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 885 -> 705 MB; at 6 GB of input CPU 8436 -> 4964 s, shuffle 10.85 -> 11.78 GB, spill 10.12 -> 1.24 GB, read 52.01 -> 52.01 GB, longest task 202 -> 98 s, peak JVM execution memory of a task 1611 -> 885 MB; with hot keys, at 1 GB of input CPU 1554 -> 1049 s, shuffle 2.00 -> 2.11 GB, spill 1.21 -> 0.00 GB, read 8.65 -> 8.65 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 885 -> 705 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.customers import total_customers
@@ -73,13 +73,23 @@ def import_exports(spark: SparkSession, root: str) -> DataFrame:
 
     Meant for CSV exports, where a damaged file shows as columns that are emptier or more uniform than before.
     """
+    def value(number: int, column: str, kind: str) -> Column:
+        is_time = kind == "timestamp_ntz"  # Kept as it is, since its text is three times as long.
+        return F.struct(
+            F.lit(number).alias("number"),
+            (F.lit(None) if is_time else F.col(column)).cast("string").alias("text"),
+            (F.col(column) if is_time else F.lit(None)).cast("timestamp_ntz").alias("time"))
+
     def profile(name: str, copy: DataFrame) -> DataFrame:
-        counts = copy.agg(F.count(F.lit(1)).alias("row_count"), *[
-            f(c).alias(f"{c}_{kind}") for c in copy.columns
-            for kind, f in (("filled", F.count), ("distinct", F.count_distinct))])
-        return counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_filled").alias("filled"),
-                     F.col(f"{c}_distinct").alias("distinct_values")) for c in copy.columns])))
+        # Tasks hold the distinct values of all columns, so each is a short row of its own, not a row as wide as the table.
+        values = copy.select(F.inline(F.array(*[value(n, *column) for n, column in enumerate(copy.dtypes)])))
+        found = F.col("text").isNotNull() | F.col("time").isNotNull()
+        counts = values.groupBy("number", "text", "time").agg(F.count(F.lit(1)).alias("rows")).groupBy("number").agg(
+            F.sum("rows").alias("row_count"), F.sum(F.when(found, F.col("rows"))).alias("filled"),
+            F.count_if(found).alias("distinct_values"))
+        # An empty table has no values; its columns are reported with zeros.
+        columns = spark.range(1).select(F.posexplode(F.array(*map(F.lit, copy.columns))).alias("number", "column_name"))
+        return columns.join(F.broadcast(counts), "number", "left").fillna(0).withColumn("table_name", F.lit(name))
 
     profiles = _union([profile(name, copy) for name, copy in _load_raw(spark, root).items()])
     return profiles.select("table_name", "column_name", "row_count", "filled", "distinct_values")

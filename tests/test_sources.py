@@ -1,11 +1,14 @@
 """Readers enforce declared schemas; CSV exports round-trip; tables are replaced whole."""
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from salescope.plans import marts
 from salescope.sources import RAW_SCHEMAS, check_schema, publish_table, read_csv_source, read_raw
 
 
@@ -38,3 +41,21 @@ def test_publish_replaces_whole_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
     publish_table(spark.range(10), path)
     assert publish_table(spark.range(3), path).count() == 3
+
+
+def test_import_profiles_every_column_in_short_rows(spark):
+    # Made-up companies: a repeated row, NULLs, and texts and times that differ little. The other tables are empty.
+    time = dt.datetime(2024, 11, 3, 1, 30)
+    rows = [(1, "a", None, "x", "", "1", time), (1, "a", None, "x", "", "1", time), (2, "A", None, None, " ", "1", None),
+            (None, "a ", None, "null", "", "1", time.replace(microsecond=1))]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame(rows if name == "companies" else [], schema).write.parquet(f"{root}/{name}.parquet")
+    profile = marts.import_exports(spark, root)
+    got = {(r.table_name, r.column_name): (r.row_count, r.filled, r.distinct_values) for r in profile.collect()}
+    filled = {"company_id": (3, 2), "company_name": (4, 3), "domain": (0, 0), "industry": (3, 2), "country": (4, 2),
+              "number_of_employees": (4, 1), "create_date": (3, 2)}
+    assert got == {(name, c): (4, *filled[c]) if name == "companies" else (0, 0, 0)
+                   for name, schema in RAW_SCHEMAS.items() for c in schema.names}
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", profile._jdf.queryExecution().executedPlan().toString())
+    assert keys and max(k.count("#") for k in keys) <= 3
