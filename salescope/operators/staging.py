retention_mart_updates: read new events once for all deliveries

Symptom: Every monthly delivery read the whole event table again to pick out its own rows.
Evidence: Over 2.2 million events in 38 months, 89.5 million rows were read; each step's scan returned all rows of the table.
Fix: One pass over the new events keeps the months in which each user was active, in one folder per delivery, and each step reads only its folder.
Effect: at 1 GB of input CPU 822 -> 637 s, shuffle 0.61 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 0.97 GB, longest task 3 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2877 -> 1258 s, shuffle 3.59 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 72.37 -> 5.74 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 77 -> 134 MB; with hot keys, at 1 GB of input CPU 1021 -> 564 s, shuffle 0.60 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 0.96 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -143,14 +143,14 @@ def timed_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_at").isNotNull())
 
 
-def user_event_times(raw: DataFrame) -> DataFrame:
-    """``user_id, event_at`` of raw rows with a user and a parsable time.
+def user_event_times(raw: DataFrame, *also: str) -> DataFrame:
+    """``user_id, event_at``, and columns named in ``also``, of raw rows with a user and a parsable time.
 
     Repeated deliveries are not removed: every job built on this (first
     event, active months, distinct users) gives the same answer with or
     without copies, so it skips the de-duplication shuffle.
     """
     return (
-        raw.select("user_id", parse_time("event_timestamp").alias("event_at"))
+        raw.select("user_id", parse_time("event_timestamp").alias("event_at"), *also)
         .where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions import month_start
 from salescope.operators import approx, company_records, retention
 from salescope.operators.staging import ACCEPTED_EVENT_NAMES, user_event_times
 from salescope.plans import inputs
@@ -21,8 +22,8 @@ def retention_mart_updates(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = inputs.raw(spark, root, "backend_events")
     steps = Steps(spark, table_location(spark, root, "retention_updates"))
-    received = F.trunc("received_at", "month")
-    deliveries = [r.month for r in raw.select(received.alias("month")).where("month is not null").distinct().orderBy("month").collect()]
+    received = raw.withColumn("delivery_month", F.trunc("received_at", "month"))
+    deliveries = [r.delivery_month for r in received.select("delivery_month").where("delivery_month is not null").distinct().collect()]
     users = spark.createDataFrame([], "user_id string, months array<date>, cohort_month date")
     mart = retention.retention_of_sets(users).withColumn("delivery_month", F.lit(None).cast("date"))
     kept = {"users": users.schema, "mart": mart.schema}
@@ -32,12 +33,17 @@ def retention_mart_updates(spark: SparkSession, root: str) -> DataFrame:
 
     if steps.done:
         users = read("users", list(steps.done.values())[-1])
+    deliveries = sorted(month for month in deliveries if month.isoformat() not in steps.done)
+    if deliveries:
+        # Events are read once for all deliveries. Kept of them are the months in which users were active, in a folder per delivery.
+        new = user_event_times(received.where(F.col("delivery_month").isin(deliveries)), "delivery_month")
+        active = new.withColumn("event_at", month_start("event_at")).distinct()
+        path = steps.begin("new_events")
+        active.hint("rebalance", F.col("delivery_month")).write.partitionBy("delivery_month").parquet(path)
+        active = spark.read.schema(active.schema).parquet(path)
     for month in deliveries:
-        if month.isoformat() in steps.done:
-            continue
         path = steps.begin(month.isoformat())
-        new = raw.where((F.col("received_at") >= F.lit(month)) & (F.col("received_at") < F.add_months(F.lit(month), 1)))
-        retention.add_months_seen(users, user_event_times(new)).write.parquet(f"{path}/users")
+        retention.add_months_seen(users, active.where(F.col("delivery_month") == F.lit(month))).write.parquet(f"{path}/users")
         users = read("users", path)
         retention.retention_of_sets(users).withColumn("delivery_month", F.lit(month)).coalesce(1).write.parquet(f"{path}/mart")
         steps.finish(month.isoformat(), path)

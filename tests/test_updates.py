@@ -82,6 +82,31 @@ def test_retention_updates_resume_and_end_in_the_mart(spark, monkeypatch):
     assert sorted(spark.table("retention_mart_to_date").drop("delivery_month").collect()) == sorted(mart.collect())
 
 
+def test_retention_updates_read_new_events_once(spark, monkeypatch):
+    root, read, event_times = new_folder(), [], updates.user_event_times
+
+    def add(*events):
+        rows = [("e", "SearchCreated", at, user, None, dt.datetime(2024, month, 28), None) for user, at, month in events]
+        spark.createDataFrame(rows, RAW_SCHEMAS["backend_events"]).write.mode("append").parquet(f"{root}/backend_events.parquet")
+
+    def run():
+        read.clear()
+        return {tuple(r) for r in updates.retention_mart_updates(spark, root).collect()}
+
+    monkeypatch.setattr(updates, "user_event_times", lambda *a: read.append(event_times(*a)) or read[-1])
+    # The third delivery has no usable event; rows come twice in the second.
+    add(("u1", "2024-01-31 23:59:59", 1), ("u1", "2024-02-01 00:00:00", 2), ("u1", "2024-02-01 00:00:00", 2), (None, "2024-02-01 00:00:00", 2),
+        ("u2", "soon", 3), (None, None, 3), ("", "2024-04-01 00:00:00", 4))
+    month = lambda n: dt.date(2024, n, 1)
+    expected = {(month(1), month(1), 1, 0, 0, 0), (month(2), month(1), 1, 1, 0, 0), (month(4), month(4), 1, 0, 0, 0)}
+    assert run() == expected and len(read) == 1
+    # A delivery that was taken stays as it was, also one without usable events.
+    add(("u3", "2024-03-01 00:00:00", 3), ("u1", "2024-03-01 00:00:00", 5))
+    assert run() == expected | {(month(5), month(1), 1, 1, 1, 0)}
+    assert len(read) == 1 and {r.delivery_month for r in read[0].collect()} == {month(5)}
+    assert run() == expected | {(month(5), month(1), 1, 1, 1, 0)} and not read
+
+
 def test_exported_files_read_back_as_the_marts(spark):
     root = write_tables(spark)
     lines = marts.export_mart_files(spark, root, as_of="2025-04-10").collect()
